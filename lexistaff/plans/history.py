@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexistaff import workspace
-from lexistaff.operators import cleaning
+from lexistaff.operators import cleaning, reports, sketches
 from lexistaff.sources.tables import Tables
 
 
@@ -21,3 +21,52 @@ def negative_length_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 def task_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.cleaning_audit(Tables(spark, root).task_log)
+
+
+def _cleaned(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.cleaned_tasks(Tables(spark, root).task_log)
+
+
+def quality_by_task_type(spark: SparkSession, root: str) -> DataFrame:
+    return reports.quality_by_task_type(_cleaned(spark, root))
+
+
+def on_time_by_pm_team(spark: SparkSession, root: str) -> DataFrame:
+    return reports.on_time_by_pm_team(_cleaned(spark, root))
+
+
+def client_margin_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.client_margin_monthly(_cleaned(spark, root), Tables(spark, root).client_terms)
+
+
+def monthly_task_volume(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_task_volume(_cleaned(spark, root))
+
+
+def client_sector_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return reports.client_sector_rollup(_cleaned(spark, root))
+
+
+def translator_weekly_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return reports.translator_weekly_utilization(_cleaned(spark, root), Tables(spark, root).translator_schedules)
+
+
+def pair_supply_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.pair_supply_demand(_cleaned(spark, root), t.translator_rates, t.translator_schedules)
+
+
+def approx_distinct_translators_per_client(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct translators per client, estimated with HyperLogLog++ (1% error)."""
+    return sketches.approx_distinct_per_group(Tables(spark, root).task_log, "MANUFACTURER", "TRANSLATOR",
+                                              name="translators")
+
+
+def approx_working_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of working time per task type."""
+    return sketches.approx_quantiles(_cleaned(spark, root), "TASK_TYPE", "TRANSLATOR_WORKING_TIME")
+
+
+def approx_busiest_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients holding at least one percent of the task rows."""
+    return sketches.heavy_hitters(Tables(spark, root).task_log, "MANUFACTURER", 0.01)
