@@ -26,6 +26,9 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 WILDCARDS = ("Price", "Quality", "Deadline")
 
+# Decimals kept in a score before ranking.
+SCORE_DECIMALS = 9
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting the side; beyond the bound the
@@ -95,8 +98,11 @@ def check_constraints(requests: DataFrame, cands: DataFrame, clients: DataFrame,
     """
     matched = available_hours(requests, cands)
     terms = broadcast_if_small(client_rows(clients))
+    # means are rounded so that a value equal to a threshold in exact arithmetic
+    # passes it whatever the summation order
     hist = stats.select(F.col("TRANSLATOR").alias("NAME"), *stats_keys,
-                        F.col("mean_quality").alias("_mq"), F.col("on_time_share").alias("_ots"))
+                        F.round("mean_quality", SCORE_DECIMALS).alias("_mq"),
+                        F.round("on_time_share", SCORE_DECIMALS).alias("_ots"))
     joined = (matched.join(terms, matched["MANUFACTURER"] == terms["CLIENT_NAME"], "left")
               .join(hist, ["NAME", *stats_keys], "left"))
     mean_quality = F.coalesce(F.col("_mq"), F.lit(0.0))
@@ -107,7 +113,7 @@ def check_constraints(requests: DataFrame, cands: DataFrame, clients: DataFrame,
         "*", mean_quality.alias("mean_quality"), price_ok.alias("price_ok"),
         quality_ok.alias("quality_ok"), available_ok.alias("available_ok"),
         (price_ok & quality_ok & available_ok).alias("eligible"),
-        F.coalesce(F.col("_mq") * F.col("_ots"), F.lit(0.0)).alias("history_score"),
+        F.round(F.coalesce(F.col("_mq") * F.col("_ots"), F.lit(0.0)), SCORE_DECIMALS).alias("history_score"),
     )
 
 

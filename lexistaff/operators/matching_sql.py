@@ -8,7 +8,7 @@ closed-form shift arithmetic of the Spark jobs.
 from lexistaff.operators.cleaning import CLEANED_TASKS_SQL
 from lexistaff.operators.requests import VALIDATED_REQUESTS_SQL_CTE
 
-_DIMENSIONS_SQL = """
+DIMENSIONS_SQL = """
 rm AS (SELECT TRANSLATOR, SOURCE_LANG, TARGET_LANG, arg_min(HOURLY_RATE, "index") AS HOURLY_RATE
        FROM translator_rates
        WHERE TRANSLATOR IS NOT NULL AND SOURCE_LANG IS NOT NULL AND TARGET_LANG IS NOT NULL
@@ -24,7 +24,7 @@ terms AS (SELECT CLIENT_NAME, arg_min({'price': SELLING_HOURLY_PRICE, 'minq': MI
           FROM client_terms WHERE CLIENT_NAME IS NOT NULL GROUP BY CLIENT_NAME)
 """
 
-_AVAILABILITY_SQL = """
+AVAILABILITY_SQL = """
 pairs AS (SELECT r.*, c.NAME, c.HOURLY_RATE, c.s FROM req r JOIN cand c USING (SOURCE_LANG, TARGET_LANG)),
 days AS (SELECT p.REQUEST_ID, p.NAME, p."START" AS ws, p."END" AS we, p.s,
                 CAST(unnest(generate_series(date_trunc('day', p."START") - INTERVAL 1 DAY, p."END",
@@ -43,17 +43,19 @@ avail AS (SELECT REQUEST_ID, NAME,
           FROM shifts GROUP BY 1, 2),
 """
 
-_CHECKS_SQL = """
+def checks_sql(stats_join: str = "st.TRANSLATOR = p.NAME") -> str:
+    return """
 checked AS (
   SELECT p.REQUEST_ID, p.NAME, p.HOURLY_RATE, coalesce(st.mean_quality, 0.0) AS mean_quality, a.hours,
          coalesce(p.HOURLY_RATE <= t.t.price, false) AS price_ok,
          coalesce(coalesce(st.mean_quality, 0.0) >= t.t.minq, false) AS quality_ok,
          coalesce(a.hours >= p."HOURS", false) AS available_ok,
          t.t.wild AS WILDCARD,
-         coalesce(st.mean_quality * st.on_time_share, 0.0) AS score
+         round(coalesce(st.mean_quality * st.on_time_share, 0.0), 9) AS score
   FROM pairs p JOIN avail a USING (REQUEST_ID, NAME)
   LEFT JOIN terms t ON t.CLIENT_NAME = p.MANUFACTURER
-  LEFT JOIN stats st ON st.TRANSLATOR = p.NAME),
+  LEFT JOIN (SELECT * REPLACE (round(mean_quality, 9) AS mean_quality, round(on_time_share, 9) AS on_time_share)
+             FROM stats) st ON {stats_join}),
 flagged AS (SELECT *, price_ok AND quality_ok AND available_ok AS eligible,
                   bool_or(price_ok AND quality_ok AND available_ok) OVER (PARTITION BY REQUEST_ID) AS any_ok
             FROM checked),
@@ -66,9 +68,9 @@ relaxed AS (SELECT *, CASE WHEN NOT any_ok AND WILDCARD IN ('Price', 'Quality',
                        ELSE false END),
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY REQUEST_ID ORDER BY score DESC, HOURLY_RATE, NAME) AS INTEGER) AS rank
            FROM relaxed)
-"""
+""".replace("{stats_join}", stats_join)
 
-_STATS_SQL = """
+STATS_SQL = """
 stats AS (SELECT TRANSLATOR, count(*) AS task_count, avg(QUALITY_EVALUATION) AS mean_quality,
                  avg(ON_TIME) AS on_time_share, avg(TRANSLATOR_WORKING_TIME) AS mean_working_time,
                  sum(COST) AS total_cost
@@ -76,18 +78,18 @@ stats AS (SELECT TRANSLATOR, count(*) AS task_count, avg(QUALITY_EVALUATION) AS
 """
 
 MATCHING_CHAIN_SQL = f"""
-WITH {CLEANED_TASKS_SQL}, {_STATS_SQL}, {VALIDATED_REQUESTS_SQL_CTE},
+WITH {CLEANED_TASKS_SQL}, {STATS_SQL}, {VALIDATED_REQUESTS_SQL_CTE},
 req AS (SELECT REQUEST_ID, MANUFACTURER, SOURCE_LANG, TARGET_LANG, "START", "END", "HOURS" FROM validated WHERE valid),
-{_DIMENSIONS_SQL}, {_AVAILABILITY_SQL} {_CHECKS_SQL}
+{DIMENSIONS_SQL}, {AVAILABILITY_SQL} {checks_sql()}
 """
 
 TRANSLATOR_STATS_SQL = f"""
-WITH {CLEANED_TASKS_SQL}, {_STATS_SQL}
+WITH {CLEANED_TASKS_SQL}, {STATS_SQL}
 SELECT * FROM stats
 """
 
 ENRICH_TASKS_SQL = f"""
-WITH {_DIMENSIONS_SQL}
+WITH {DIMENSIONS_SQL}
 SELECT k."index", k.TASK_ID, k.TRANSLATOR, k.MANUFACTURER, sc.s.st AS SHIFT_START, sc.s.en AS SHIFT_END,
        sc.s.mon AS MON, sc.s.tue AS TUES, sc.s.wed AS WED, sc.s.thu AS THURS, sc.s.fri AS FRI,
        sc.s.sat AS SAT, sc.s.sun AS SUN, t.t.price AS SELLING_HOURLY_PRICE, t.t.minq AS MIN_QUALITY,
