@@ -18,7 +18,11 @@ from lexistaff.functions.time import hours_between, seconds_of_day
 from lexistaff.schemas import WEEKDAY_FLAGS
 
 # A Monday long before any data; positions are counted in hours from here.
-_EPOCH = F.expr("TIMESTAMP_NTZ'1900-01-01 00:00:00'")
+EPOCH = "1900-01-01 00:00:00"
+
+
+def _epoch() -> Column:
+    return F.expr(f"TIMESTAMP_NTZ'{EPOCH}'")
 
 
 def _flags(flag_cols) -> list[Column]:
@@ -53,8 +57,8 @@ def with_shift_overlap(df: DataFrame, out: str, window_start: str, window_end: s
         "*",
         (seconds_of_day(shift_start) / 3600.0).alias("_sh_s"),
         (seconds_of_day(shift_end) / 3600.0).alias("_sh_e"),
-        hours_between(_EPOCH, window_start).alias("_sh_a"),
-        hours_between(_EPOCH, window_end).alias("_sh_b"),
+        hours_between(_epoch(), window_start).alias("_sh_a"),
+        hours_between(_epoch(), window_end).alias("_sh_b"),
         *[f.alias(f"_sh_f{i}") for i, f in enumerate(_flags(flag_cols))],
     )
     s, e = F.col("_sh_s"), F.col("_sh_e")

@@ -12,9 +12,20 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in whole microseconds, read on the wall clock.
+
+    Subtracting zone-less timestamps gives a day-time interval that ignores
+    the session zone (``timestamp_diff`` would shift across a daylight-saving
+    change), which is then read as a number of seconds.
+    """
+    seconds = (_c(end) - _c(start)).cast("interval second").cast("decimal(24,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in signed fractional hours, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(MICROS_PER_HOUR)
+    return micros_between(start, end) / F.lit(MICROS_PER_HOUR)
 
 
 def month_start(ts: str | Column) -> Column:

@@ -159,6 +159,7 @@ _TASK_COLUMNS_SQL = (
 def page_sql(table: str, columns_sql: str, order_sql: str, page: int, per_page: int) -> str:
     """DuckDB text of one page with its envelope (the non-empty case)."""
     offset = (page - 1) * per_page
+    nulls = ", ".join(["NULL"] * len(columns_sql.split(",")))
     return f"""
 WITH t AS (SELECT count(*) AS total FROM {table}),
 ranked AS (SELECT row_number() OVER (ORDER BY {order_sql}) AS pos, * FROM {table})
@@ -166,6 +167,10 @@ SELECT CAST({page} AS INTEGER) AS page, CAST({per_page} AS INTEGER) AS per_page,
        CAST(t.total AS BIGINT) AS total, CAST((t.total + {per_page} - 1) // {per_page} AS BIGINT) AS total_pages,
        CAST(pos - {offset} AS INTEGER) AS position, {columns_sql}
 FROM ranked, t WHERE pos > {offset} AND pos <= {offset + per_page}
+UNION ALL
+SELECT CAST({page} AS INTEGER), CAST({per_page} AS INTEGER), CAST(t.total AS BIGINT),
+       CAST((t.total + {per_page} - 1) // {per_page} AS BIGINT), NULL, {nulls}
+FROM t WHERE t.total <= {offset}
 """
 
 

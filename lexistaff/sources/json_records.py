@@ -9,9 +9,12 @@ from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, Timestamp
 
 def _iso(col: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS``, with ``.ffffff`` only when the fraction is not zero."""
-    whole = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(col, "SSSSSS")
-    return F.when(frac == "000000", whole).otherwise(F.concat(whole, F.lit("."), frac))
+    # the text form of a zone-less timestamp ignores the session zone
+    text = col.cast("timestamp_ntz").cast("string")
+    whole = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+    frac = F.rpad(F.substring_index(text, ".", -1), 6, "0")
+    return F.when(col.isNull(), F.lit(None)).when(~text.contains("."), whole).otherwise(
+        F.concat(whole, F.lit("."), frac))
 
 
 def json_value(df: DataFrame, name: str) -> Column:
