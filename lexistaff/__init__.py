@@ -7,4 +7,13 @@ function from DataFrames (or a session and a folder of tables) to a DataFrame,
 so Catalyst plans the whole chain.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks (the workbook decoder, the
+# stateful duplicate check of the request intake) are shipped by value, so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
