@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexistaff.functions.shifts import with_shift_overlap
+from lexistaff.functions.shifts import SHIFT_TERMS, WINDOW_TERMS, shift_terms, staged_overlap, window_terms
 from lexistaff.operators.keys import first_row_per_key
 from lexistaff.operators.rates import rate_matrix
 from lexistaff.schemas import WEEKDAY_FLAGS
@@ -30,10 +30,18 @@ WILDCARDS = ("Price", "Quality", "Deadline")
 SCORE_DECIMALS = 9
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the side; beyond the bound the
-    join stays a shuffle join, where adaptive execution splits skewed keys."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` is proven small enough to send to every task (one count)."""
+    return df.count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, *, small: bool | None = None) -> DataFrame:
+    """Hint a broadcast only after counting the side (or when ``small`` says a
+    bound is already proven); beyond the bound the join stays a shuffle join,
+    where adaptive execution splits skewed keys."""
+    if small is None:
+        small = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def schedule_rows(schedules: DataFrame) -> DataFrame:
@@ -80,31 +88,53 @@ def enrich_tasks(tasks: DataFrame, schedules: DataFrame, clients: DataFrame) ->
                          *WEEKDAY_FLAGS, "SELLING_HOURLY_PRICE", "MIN_QUALITY", "WILDCARD")
 
 
-def available_hours(requests: DataFrame, cands: DataFrame) -> DataFrame:
+def available_hours(requests: DataFrame, cands: DataFrame, key: str = "REQUEST_ID", *,
+                    cands_small: bool | None = None) -> DataFrame:
     """Each request with each candidate offering its exact pair, and the hours
     of the candidate's shifts inside [START, END). The request's own HOURS is
-    carried as REQUEST_HOURS, since column names compare case-blind."""
-    requests = requests.withColumnRenamed("HOURS", "REQUEST_HOURS")
-    joined = requests.join(broadcast_if_small(cands), ["SOURCE_LANG", "TARGET_LANG"])
-    return with_shift_overlap(joined, "hours", "START", "END", "SHIFT_START", "SHIFT_END")
+    carried as REQUEST_HOURS, since column names compare case-blind.
+
+    Requests are hash-partitioned on ``key`` before they fan out to their
+    candidates, and the candidates are broadcast: the per-request windows that
+    follow then find their rows in place, so only the narrow requests shuffle,
+    never the fanned-out pairs. The window terms are computed once per
+    request and the shift terms once per candidate, before the join.
+    """
+    # an explicit partition count: adaptive execution would coalesce the narrow
+    # request rows into a few tasks, but each of them fans out many times below
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged_requests = requests.withColumnRenamed("HOURS", "REQUEST_HOURS").select(
+        "*", *window_terms("START", "END")).repartition(parts, key)
+    staged_cands = cands.select("*", *shift_terms("SHIFT_START", "SHIFT_END"))
+    joined = staged_requests.join(broadcast_if_small(staged_cands, small=cands_small), ["SOURCE_LANG", "TARGET_LANG"])
+    return joined.withColumn("hours", staged_overlap()).drop(*SHIFT_TERMS, *WINDOW_TERMS)
 
 
 def check_constraints(requests: DataFrame, cands: DataFrame, clients: DataFrame, stats: DataFrame,
-                      stats_keys=()) -> DataFrame:
+                      stats_keys=(), stats_groups: int = 1) -> DataFrame:
     """Candidates of each request with price, quality and availability flags.
 
     ``stats`` has TRANSLATOR, mean_quality and on_time_share (plus
-    ``stats_keys`` when histories differ per request group, as in a backtest).
+    ``stats_keys`` when histories differ per request group, as in a backtest,
+    with at most ``stats_groups`` groups). Only the candidates are counted:
+    history is cut to candidate names, so it is bounded by candidates times
+    groups and can be broadcast on that proof without computing it twice.
     """
-    matched = available_hours(requests, cands)
+    cand_rows = cands.count()
+    small = cand_rows * max(stats_groups, 1) <= BROADCAST_ROW_LIMIT
+    matched = available_hours(requests, cands, cands_small=small)
     terms = broadcast_if_small(client_rows(clients))
+    names = cands.select("NAME").distinct()
     # means are rounded so that a value equal to a threshold in exact arithmetic
     # passes it whatever the summation order
     hist = stats.select(F.col("TRANSLATOR").alias("NAME"), *stats_keys,
                         F.round("mean_quality", SCORE_DECIMALS).alias("_mq"),
                         F.round("on_time_share", SCORE_DECIMALS).alias("_ots"))
+    hist = hist.join(broadcast_if_small(names, small=small), "NAME", "left_semi")
+    # history has one row per candidate translator (and group): broadcast on
+    # that bound, so the hot translators of a pair never meet in one shuffle task
     joined = (matched.join(terms, matched["MANUFACTURER"] == terms["CLIENT_NAME"], "left")
-              .join(hist, ["NAME", *stats_keys], "left"))
+              .join(broadcast_if_small(hist, small=small), ["NAME", *stats_keys], "left"))
     mean_quality = F.coalesce(F.col("_mq"), F.lit(0.0))
     price_ok = F.coalesce(F.col("HOURLY_RATE") <= F.col("SELLING_HOURLY_PRICE"), F.lit(False))
     quality_ok = F.coalesce(mean_quality >= F.col("MIN_QUALITY"), F.lit(False))
