@@ -13,6 +13,23 @@ from lexistaff.sources import catalog, csv_export, json_records
 from lexistaff.sources.tables import Tables, read_table
 
 
+# DuckDB text of what publish_tables and export_csv_tables report: every row
+# of each sheet is stored (and read back) unchanged.
+PUBLISHED_ROW_COUNTS_SQL = """
+SELECT 'task_log' AS table_name, count(*) AS row_count FROM task_log
+UNION ALL SELECT 'translator_schedules', count(*) FROM translator_schedules
+UNION ALL SELECT 'client_terms', count(*) FROM client_terms
+UNION ALL SELECT 'translator_rates', count(*) FROM translator_rates
+"""
+
+EXPORTED_ROW_COUNTS_SQL = """
+SELECT 'task_log' AS table_name, count(*) AS rows_written FROM task_log
+UNION ALL SELECT 'translator_schedules', count(*) FROM translator_schedules
+UNION ALL SELECT 'client_terms', count(*) FROM client_terms
+UNION ALL SELECT 'translator_rates', count(*) FROM translator_rates
+"""
+
+
 def _sheets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in AGENCY_SHEETS}
 

@@ -23,6 +23,10 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Reading back: an unquoted empty field is null, while a quoted empty field
+# stays an empty string (no text field ever equals a lone NUL character).
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
+
 
 def _export_frame(df: DataFrame, index: str = "index") -> DataFrame:
     rest = [c for c in df.columns if c != index]
@@ -38,7 +42,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType, index: s
     """Read an export back with its table's schema (index field first)."""
     fields = [schema[index]] + [f for f in schema.fields if f.name != index]
     ordered = StructType([StructField(f.name, f.dataType, True) for f in fields])
-    return spark.read.schema(ordered).options(**CSV_OPTIONS, multiLine="true").csv(path).select(*schema.names)
+    return spark.read.schema(ordered).options(**READ_OPTIONS).csv(path).select(*schema.names)
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:

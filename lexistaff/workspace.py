@@ -1,8 +1,10 @@
 """Shared folders for job outputs and lineage cuts.
 
 On a cluster, ``spark.checkpoint.dir`` names a folder every executor can
-reach; jobs write their tables and checkpoints below it. Only when a session
-names none (a laptop, a test) is a fresh local folder made and registered.
+reach; jobs write their tables and checkpoints below it. Only a session with
+a local master that names none (a laptop, a test) gets a fresh local folder;
+on a cluster a missing setting is an error, since a machine-local folder
+would vanish with the executor that wrote it.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ _OUTPUT_ROOT_CONF = "spark.lexistaff.outputDir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The checkpoint folder of the session, registering a local one if unset."""
+    """The checkpoint folder of the session; in local mode a fresh one is
+    registered when none is set."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
@@ -27,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
             return configured.rstrip("/")
         return current.rstrip("/").rsplit("/", 1)[0]
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="lexistaff-")
     sc.setCheckpointDir(configured)
     return configured.rstrip("/")
