@@ -1,8 +1,10 @@
-"""Cheap one-pass estimates over the whole task log.
+"""Cheap estimates over the whole task log.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles are mergeable
+Greenwald-Khanna quantiles and HyperLogLog++ distinct counts are mergeable
 sketches: each task summarises its rows, only the small sketches shuffle,
-and the result does not depend on row order or partitioning.
+and the result does not depend on row order or partitioning. Distinct counts
+of small groups (translators per client) are taken exactly from map-side
+deduplicated pairs, which is both cheaper and exact at that size.
 """
 
 from __future__ import annotations
@@ -18,10 +20,27 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = DISTINCT_RSD,
                               name: str = "estimate") -> DataFrame:
+    """HyperLogLog++ distinct count per group. Suited to groups with very many
+    distinct values; below a few dozen, two values sharing one of the sketch's
+    registers already costs several percent, and every map task ships a
+    buffer of 2^14 registers per group whatever the group holds."""
     return df.where(F.col(group).isNotNull()).groupBy(group).agg(
         F.approx_count_distinct(value, rsd).cast("double").alias(name))
 
 
+def distinct_per_group(df: DataFrame, group: str, value: str, name: str = "estimate") -> DataFrame:
+    """Exact distinct non-null ``value`` count per non-null ``group``, as a double.
+
+    Two aggregations: (group, value) pairs are deduplicated map-side, so only
+    distinct pairs shuffle (a hot group shuffles one row per distinct value and
+    task, never its raw rows), and the pairs are then counted per group, again
+    combined map-side. When each group holds few distinct values this moves
+    less data than one fixed-size sketch per group and task, and it is exact.
+    """
+    pairs = df.where(F.col(group).isNotNull()).select(group, value).distinct()
+    return pairs.groupBy(group).agg(F.count(value).cast("double").alias(name))
+
+
 def approx_quantiles(df: DataFrame, group: str, value: str, probs=(0.5, 0.9, 0.99),
                      names=("p50", "p90", "p99"), accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     agg = df.groupBy(group).agg(
@@ -47,3 +66,8 @@ WITH c AS (SELECT MANUFACTURER, count(*) AS rows_estimate FROM task_log WHERE MA
 t AS (SELECT sum(rows_estimate) AS n FROM c)
 SELECT MANUFACTURER, rows_estimate, rows_estimate / n AS share FROM c, t WHERE rows_estimate >= 0.01 * n
 """
+
+DISTINCT_TRANSLATORS_SQL = """
+SELECT MANUFACTURER, CAST(count(DISTINCT TRANSLATOR) AS DOUBLE) AS translators
+FROM task_log WHERE MANUFACTURER IS NOT NULL GROUP BY MANUFACTURER
+"""

@@ -57,9 +57,12 @@ def pair_supply_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_translators_per_client(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct translators per client, estimated with HyperLogLog++ (1% error)."""
-    return sketches.approx_distinct_per_group(Tables(spark, root).task_log, "MANUFACTURER", "TRANSLATOR",
-                                              name="translators")
+    """Distinct translators per client. A client has at most a few thousand
+    translators, so the count is exact from deduplicated pairs (see
+    ``sketches.distinct_per_group``) rather than a sketch, whose register
+    collisions miss whole translators in small groups."""
+    return sketches.distinct_per_group(Tables(spark, root).task_log, "MANUFACTURER", "TRANSLATOR",
+                                       name="translators")
 
 
 def approx_working_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
