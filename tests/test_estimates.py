@@ -106,3 +106,26 @@ def test_model_ranking_keeps_the_candidate_sets(spark, small):
         ranks.sort()
         assert [k for k, _ in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 3
         assert all(a[1] >= b[1] for a, b in zip(ranks, ranks[1:]))
+
+
+def test_model_ranking_equals_ranking_every_candidate(spark, small):
+    from pyspark.sql import functions as F
+
+    from lexistaff.operators import matching as ops
+    from lexistaff.operators import quality_model
+    from lexistaff.plans.matching import _relaxed
+
+    t = Tables(spark, small)
+    model = quality_model.fit_quality_model(ranking._examples(t))
+    got = sorted(tuple(r) for r in ranking.model_ranked(t, model).collect())
+    # every kept candidate of every request, scored one by one
+    stats = ops.translator_stats(cleaning.cleaned_tasks(t.task_log)).select(
+        F.col("TRANSLATOR").alias("NAME"), F.col("task_count").alias("prior_tasks"),
+        F.col("mean_quality").alias("prior_mean_quality"), F.col("on_time_share").alias("prior_on_time_share"))
+    kept = _relaxed(t).select(*ops.RELAXED_COLUMNS).join(stats, "NAME", "left").withColumn(
+        "prior_tasks", F.coalesce("prior_tasks", F.lit(0)))
+    scored = quality_model.predict_quality(model, kept).withColumnRenamed("predicted_quality", "score")
+    want = sorted(tuple(r) for r in ops.recommend(scored, 3).select(*ops.RECOMMENDED_COLUMNS).collect())
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert a[:3] == b[:3] and a[4:] == b[4:] and math.isclose(a[3], b[3], rel_tol=1e-12)
