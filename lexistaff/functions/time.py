@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -55,3 +56,19 @@ def nan_to_null(col: str | Column) -> Column:
     """Treat a floating NaN as missing, as spreadsheets and pandas do."""
     c = _c(col)
     return F.when(~F.isnan(c), c)
+
+
+def parse_timestamps(df: DataFrame, names, fmt: str | None = None) -> DataFrame:
+    """``names`` read as zone-less timestamps: text in ISO form (or ``fmt``)
+    is parsed, a missing value stays null, and text that does not parse
+    raises (with ANSI mode on, as by default) rather than being guessed.
+    Columns that already hold timestamps are left as they are."""
+    out = df
+    for name in names:
+        t = df.schema[name].dataType
+        if isinstance(t, TimestampNTZType):
+            continue
+        c = F.col(name)
+        parsed = F.to_timestamp_ntz(c, F.lit(fmt)) if fmt else F.to_timestamp_ntz(c)
+        out = out.withColumn(name, parsed)
+    return out

@@ -348,3 +348,16 @@ def test_recommend_breaks_ties_by_rate_then_name(spark):
             for n, s, r in [("d", 0.9, 30.0), ("c", 0.9, 20.0), ("b", 0.9, 20.0), ("a", 0.5, 5.0)]]
     out = matching.recommend(spark.createDataFrame(rows), n=3).orderBy("rank").collect()
     assert [(r.rank, r.NAME) for r in out] == [(1, "b"), (2, "c"), (3, "d")]
+
+
+def test_parse_timestamps(spark):
+    from lexistaff.functions.time import parse_timestamps
+
+    df = spark.createDataFrame([("2024-03-01T12:00:00", None), ("2024-03-01 12:30:00.5", "x")],
+                               "a STRING, b STRING")
+    got = [r.a for r in parse_timestamps(df, ["a"]).collect()]
+    assert got == [dt.datetime(2024, 3, 1, 12, 0), dt.datetime(2024, 3, 1, 12, 30, 0, 500000)]
+    nulls = spark.createDataFrame([(None,)], "a STRING")
+    assert parse_timestamps(nulls, ["a"]).first().a is None
+    with pytest.raises(Exception):
+        parse_timestamps(spark.createDataFrame([("junk",)], "a STRING"), ["a"]).collect()
