@@ -7,30 +7,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, TimestampType
 
 
-def _iso(col: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS``, with ``.ffffff`` only when the fraction is not zero."""
-    # the text form of a zone-less timestamp ignores the session zone
-    text = col.cast("timestamp_ntz").cast("string")
+def _iso_from_text(text: Column) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS``, with ``.ffffff`` only when the fraction is not
+    zero, from a zone-less timestamp's text form ``YYYY-MM-DD HH:MM:SS[.f]``."""
     whole = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
     frac = F.rpad(F.substring_index(text, ".", -1), 6, "0")
-    return F.when(col.isNull(), F.lit(None)).when(~text.contains("."), whole).otherwise(
+    return F.when(text.isNull(), F.lit(None)).when(~text.contains("."), whole).otherwise(
         F.concat(whole, F.lit("."), frac))
 
 
-def json_value(df: DataFrame, name: str) -> Column:
-    """A column prepared for JSON: NaN as null, timestamps as ISO text."""
-    c, t = F.col(name), df.schema[name].dataType
-    if isinstance(t, (DoubleType, FloatType)):
-        return F.when(~F.isnan(c), c).alias(name)
-    if isinstance(t, (TimestampNTZType, TimestampType)):
-        return _iso(c).alias(name)
-    return c.alias(name)
+def _is_timestamp(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, (TimestampNTZType, TimestampType))
 
 
 def to_json_records(df: DataFrame, key: str = "index") -> DataFrame:
-    """One JSON object per row naming every column; nulls are written as null."""
-    obj = F.to_json(F.struct(*[json_value(df, c) for c in df.columns]), {"ignoreNullFields": "false"})
-    return df.select(key, obj.alias("json"))
+    """One JSON object per row naming every column; nulls are written as null,
+    NaN as null and timestamps as ISO text.
+
+    Timestamps are first cast to text in a projection of their own (the text
+    form of a zone-less timestamp ignores the session zone, unlike
+    ``date_format``); the ISO form is then cut from that text, so each cast
+    runs once per value rather than once per use.
+    """
+    staged = df.select(*[F.col(c).cast("timestamp_ntz").cast("string").alias(c) if _is_timestamp(df, c)
+                         else F.col(c) for c in df.columns])
+    fields = []
+    for c in df.columns:
+        t = df.schema[c].dataType
+        if _is_timestamp(df, c):
+            fields.append(_iso_from_text(F.col(c)).alias(c))
+        elif isinstance(t, (DoubleType, FloatType)):
+            fields.append(F.when(~F.isnan(c), F.col(c)).alias(c))
+        else:
+            fields.append(F.col(c))
+    obj = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return staged.select(F.col(key), obj.alias("json"))
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:
