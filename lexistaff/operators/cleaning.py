@@ -1,8 +1,11 @@
 """Clean the raw task log: derive planned length, working time and punctuality,
 and keep only the rows that can be trusted.
 
-All steps are narrow (per row), so cleaning never shuffles; Catalyst prunes the
-scan to the columns a caller finally uses and pushes ``COST > 0`` into it.
+All steps are narrow (per row), so cleaning never shuffles, and Catalyst prunes
+the scan to the columns a caller finally uses. The validity rules are written
+null-safe (a missing duration or cost fails, a missing language passes), so
+they run right after the scan rather than as Parquet predicates; nearly every
+row group holds valid rows, so skipping row groups would gain little.
 """
 
 from __future__ import annotations
