@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from lexistaff.operators.matching import broadcast_if_small
+
 ROWS_SCHEMA = "file STRING, sheet STRING, row BIGINT, cells MAP<STRING, STRING>"
 
 # Sheet names of the agency workbook and the tables they hold.
@@ -301,7 +303,7 @@ def sheet_table(rows: DataFrame, sheet: str, schema: str | StructType, *, key: s
         # one row per file, so this unpartitioned window is as small as the file list
         in_file_order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         offsets = per_file.select("file", (F.sum("_n").over(in_file_order) - F.col("_n")).alias("_offset"))
-        typed = typed.join(F.broadcast(offsets), "file", "left").withColumn(
+        typed = typed.join(broadcast_if_small(offsets), "file", "left").withColumn(
             key, F.coalesce("_stated", (F.col("_offset") + F.col("row")).cast(struct[key].dataType)))
     return typed.select(*[f.name for f in struct.fields])
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from lexistaff.operators.matching import broadcast_if_small
 from lexistaff.operators.requests import REQUEST_FIELDS, parse_request_bodies, request_errors
 from lexistaff.streaming.sinks import BatchLog, run_available
 
@@ -43,7 +44,7 @@ def checked_requests(requests: DataFrame, clients: DataFrame) -> DataFrame:
     """Every rule but 'duplicate_task', per row (the client list is static)."""
     parsed = parse_request_bodies(requests)
     names = clients.select(F.col("CLIENT_NAME").alias("_client")).where("_client IS NOT NULL").distinct()
-    joined = parsed.join(F.broadcast(names), parsed["MANUFACTURER"] == names["_client"], "left")
+    joined = parsed.join(broadcast_if_small(names), parsed["MANUFACTURER"] == names["_client"], "left")
     errors = request_errors(F.col("_client").isNotNull(), F.lit(False))
     return joined.select("REQUEST_ID", "RECEIVED_AT", *REQUEST_FIELDS, errors.alias("errors"),
                          F.col("TASK_ID").alias("_task"),
