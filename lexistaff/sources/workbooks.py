@@ -322,8 +322,9 @@ def ingest_workbooks(spark: SparkSession, source: str | DataFrame, out_dir: str,
     sheet_tables = sheet_tables or AGENCY_SHEET_TABLES
     decoded_path = f"{out_dir.rstrip('/')}/_decoded"
     files = list_workbooks(spark, source) if isinstance(source, str) else source
-    decode_workbooks(files).write.mode("errorifexists").parquet(decoded_path)
-    decoded = spark.read.parquet(decoded_path)
+    # stored by sheet, so each table below reads only its own sheet's folder
+    decode_workbooks(files).write.mode("errorifexists").partitionBy("sheet").parquet(decoded_path)
+    decoded = spark.read.schema(ROWS_SCHEMA).parquet(decoded_path)
     summaries = []
     for sheet, table in sheet_tables.items():
         typed = sheet_table(decoded, sheet, tables[table])
