@@ -182,3 +182,24 @@ def recommend(scored: DataFrame, n: int = 3, key: str = "REQUEST_ID") -> DataFra
 
 RECOMMENDED_COLUMNS = ("REQUEST_ID", "rank", "NAME", "score", "HOURLY_RATE", "price_ok", "quality_ok",
                        "available_ok", "relaxed")
+
+
+COVERAGE_COLUMNS = ("SOURCE_LANG", "TARGET_LANG", "requests", "with_eligible", "relaxed_price", "relaxed_quality",
+                    "relaxed_deadline", "without_kept", "eligible_share")
+
+
+def coverage_by_pair(requests: DataFrame, recs: DataFrame, key: str = "REQUEST_ID") -> DataFrame:
+    """Per directed pair of ``requests``: how many have an eligible candidate,
+    how many kept candidates only by relaxing each wildcard, and how many
+    kept none. ``recs`` holds a request's recommendations (``relaxed`` is set
+    on all of them when none was eligible); both sides combine map-side, so
+    a hot pair shuffles one partial row per task."""
+    per_request = recs.groupBy(key).agg(F.max("relaxed").alias("_relaxed")).withColumn("_kept", F.lit(True))
+    joined = requests.select(key, "SOURCE_LANG", "TARGET_LANG").join(per_request, key, "left")
+    kept = F.coalesce(F.col("_kept"), F.lit(False))
+    counts = joined.groupBy("SOURCE_LANG", "TARGET_LANG").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(kept & F.col("_relaxed").isNull()).alias("with_eligible"),
+        *[F.count_if(F.col("_relaxed") == w).alias(f"relaxed_{w.lower()}") for w in WILDCARDS],
+        F.count_if(~kept).alias("without_kept"))
+    return counts.select(*COVERAGE_COLUMNS[:-1], (F.col("with_eligible") / F.col("requests")).alias("eligible_share"))

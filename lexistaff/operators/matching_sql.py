@@ -111,3 +111,15 @@ SCORE_CANDIDATES_SQL = MATCHING_CHAIN_SQL + "SELECT REQUEST_ID, NAME, score FROM
 RECOMMEND_TRANSLATORS_SQL = MATCHING_CHAIN_SQL + """
 SELECT REQUEST_ID, rank, NAME, score, HOURLY_RATE, price_ok, quality_ok, available_ok, relaxed
 FROM ranked WHERE rank <= 3"""
+
+RECOMMENDATION_COVERAGE_SQL = MATCHING_CHAIN_SQL + """,
+per_req AS (SELECT REQUEST_ID, max(relaxed) AS relaxed FROM relaxed GROUP BY REQUEST_ID)
+SELECT q.SOURCE_LANG, q.TARGET_LANG, count(*) AS requests,
+       count(*) FILTER (WHERE p.REQUEST_ID IS NOT NULL AND p.relaxed IS NULL) AS with_eligible,
+       count(*) FILTER (WHERE p.relaxed = 'Price') AS relaxed_price,
+       count(*) FILTER (WHERE p.relaxed = 'Quality') AS relaxed_quality,
+       count(*) FILTER (WHERE p.relaxed = 'Deadline') AS relaxed_deadline,
+       count(*) FILTER (WHERE p.REQUEST_ID IS NULL) AS without_kept,
+       count(*) FILTER (WHERE p.REQUEST_ID IS NOT NULL AND p.relaxed IS NULL) / count(*) AS eligible_share
+FROM req q LEFT JOIN per_req p USING (REQUEST_ID)
+GROUP BY q.SOURCE_LANG, q.TARGET_LANG"""
