@@ -38,7 +38,7 @@ def test_cleaning_boundaries(spark):
     secs = dt.timedelta(seconds=1)
     rows = [
         _task(0, length=36 * secs),                                   # planned length exactly 36 s: dropped
-        _task(1, length=37 * secs, delivered=T0 + 37 * secs),         # 37 s: kept (delivered after working+36 s)
+        _task(1, length=37 * secs, working=T0, delivered=T0 + dt.timedelta(hours=1)),  # 37 s: kept
         _task(2, working=T0, delivered=T0 + 36 * secs),               # working time exactly 36 s: dropped
         _task(3, cost=0.0),
         _task(4, cost=-5.0),
@@ -50,7 +50,6 @@ def test_cleaning_boundaries(spark):
         _task(10, delivered=None),                                    # no delivery: dropped
         _task(11, length=-dt.timedelta(hours=1)),                     # negative length: dropped
     ]
-    rows[1] = _task(1, length=37 * secs, working=T0, delivered=T0 + dt.timedelta(hours=1))
     out = cleaning.prepare_tasks(_tasks(spark, rows))
     assert out.columns == list(cleaning.PREPARED_COLUMNS)
     assert sorted(r["index"] for r in out.collect()) == [1, 8, 9]
