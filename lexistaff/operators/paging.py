@@ -133,13 +133,19 @@ def sort_rows(df: DataFrame, keys: list[tuple[str, bool]], *, natural: tuple[str
     ``keys`` is a list of (column, ascending). Columns in ``natural`` compare
     case-blind with digit runs by numeric value, as the data grid does.
     """
-    order = []
-    for col, asc in keys:
+    # Sort keys are computed once into columns of their own: as expressions
+    # they would be re-evaluated by the range partitioner and in every
+    # comparison of the sort, and a natural key costs a regular expression.
+    staged, order = [], []
+    for i, (col, asc) in enumerate(keys):
         v = natural_sort_key(col) if col in natural else _sort_value(df, col)
-        order.append(v.asc_nulls_first() if asc else v.desc_nulls_last())
+        staged.append(v.alias(f"_sort_key_{i}"))
+        k = F.col(f"_sort_key_{i}")
+        order.append(k.asc_nulls_first() if asc else k.desc_nulls_last())
     if key not in [k for k, _ in keys]:
         order.append(F.col(key).asc())
-    return number_rows(df, order, name=name, start=1)
+    numbered = number_rows(df.select("*", *staged), order, name=name, start=1)
+    return numbered.drop(*[f"_sort_key_{i}" for i in range(len(keys))])
 
 
 def task_row_numbers(task_log: DataFrame) -> DataFrame:
