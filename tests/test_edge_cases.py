@@ -360,3 +360,22 @@ def test_parse_timestamps(spark):
     assert parse_timestamps(nulls, ["a"]).first().a is None
     with pytest.raises(Exception):
         parse_timestamps(spark.createDataFrame([("junk",)], "a STRING"), ["a"]).collect()
+
+
+def test_coverage_counts_per_pair(spark):
+    reqs = spark.createDataFrame(
+        [(1, "EN", "ES"), (2, "EN", "ES"), (3, "EN", "ES"), (4, "EN", "ES"), (5, "EN", "DE"), (6, "EN", "DE")],
+        "REQUEST_ID BIGINT, SOURCE_LANG STRING, TARGET_LANG STRING")
+    recs = spark.createDataFrame(
+        [(1, "a", None), (1, "b", None),           # eligible candidates
+         (2, "a", "Price"), (2, "c", "Price"),      # kept only by relaxing price
+         (3, "a", "Deadline"),                      # kept only by relaxing the deadline
+         (5, "d", None)],                           # request 4 and 6 kept nobody
+        "REQUEST_ID BIGINT, NAME STRING, relaxed STRING")
+    got = {(r.SOURCE_LANG, r.TARGET_LANG): r for r in matching.coverage_by_pair(reqs, recs).collect()}
+    es, de = got[("EN", "ES")], got[("EN", "DE")]
+    assert (es.requests, es.with_eligible, es.relaxed_price, es.relaxed_quality, es.relaxed_deadline,
+            es.without_kept) == (4, 1, 1, 0, 1, 1)
+    assert es.eligible_share == pytest.approx(0.25)
+    assert (de.requests, de.with_eligible, de.without_kept, de.eligible_share) == (2, 1, 1, 0.5)
+    assert list(matching.coverage_by_pair(reqs, recs).columns) == list(matching.COVERAGE_COLUMNS)
