@@ -9,28 +9,34 @@ from lexistaff.sources.tables import Tables
 
 
 def task_current_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each task's current workflow stage and its time, from the task's latest log row."""
     return audits.task_current_status(Tables(spark, root).task_log)
 
 
 def duplicate_task_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Task ids with more than one log row: how many copies, how many distinct contents, first and last index."""
     return audits.duplicate_task_audit(Tables(spark, root).task_log)
 
 
 def event_log_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Status events whose time disagrees with the log's time for that stage, or whose task or stage time is missing."""
     t = Tables(spark, root)
     return audits.event_log_reconciliation(t.status_events, t.task_log)
 
 
 def unscheduled_task_translators(spark: SparkSession, root: str) -> DataFrame:
+    """Translator names in the task history that match no schedule name exactly, with their task counts."""
     t = Tables(spark, root)
     return audits.unmatched_names(t.task_log, "TRANSLATOR", t.translator_schedules, "NAME")
 
 
 def unknown_client_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Client names in the task history without a client terms row, with their task counts."""
     t = Tables(spark, root)
     return audits.unmatched_names(t.task_log, "MANUFACTURER", t.client_terms, "CLIENT_NAME")
 
 
 def translator_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """History names that match a schedule name only after trimming and ignoring case: spellings to fix."""
     t = Tables(spark, root)
     return audits.translator_name_variants(t.task_log, t.translator_schedules)

@@ -30,16 +30,20 @@ def selection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_days(spark: SparkSession, root: str) -> DataFrame:
+    """The daily traffic series from 30 days before 2026-06-30 onwards, the chart's trailing window."""
     return series.trailing_days(Tables(spark, root).traffic_daily, "2026-06-30", 30)
 
 
 def stack_series(spark: SparkSession, root: str) -> DataFrame:
+    """Mobile and desktop visitors per day stacked for an area chart, with each band's bounds and a day label."""
     return series.stack_series(Tables(spark, root).traffic_daily)
 
 
 def daily_task_series(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned tasks started per calendar day, split into on-time and late deliveries."""
     return series.daily_task_series(cleaning.cleaned_tasks(Tables(spark, root).task_log))
 
 
 def validate_report_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Every issue report checked against the form's title and description length rules, with the messages it breaks."""
     return forms.validate_report_lengths(Tables(spark, root).issue_reports)

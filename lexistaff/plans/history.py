@@ -16,10 +16,12 @@ def prepare_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def negative_length_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log rows whose deadline lies before their planned start, with the (negative) planned length."""
     return cleaning.negative_length_tasks(Tables(spark, root).task_log)
 
 
 def task_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many raw rows each validity rule of the cleaning rejects, and how many are kept."""
     return cleaning.cleaning_audit(Tables(spark, root).task_log)
 
 
@@ -28,30 +30,37 @@ def _cleaned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_by_task_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per task type over cleaned tasks: volume, mean quality and on-time share."""
     return reports.quality_by_task_type(_cleaned(spark, root))
 
 
 def on_time_by_pm_team(spark: SparkSession, root: str) -> DataFrame:
+    """Per project-management team and month: cleaned tasks and their on-time share."""
     return reports.on_time_by_pm_team(_cleaned(spark, root))
 
 
 def client_margin_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per client and month: hours billed at the client's selling price against the tasks' cost."""
     return reports.client_margin_monthly(_cleaned(spark, root), Tables(spark, root).client_terms)
 
 
 def monthly_task_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per directed language pair and month: cleaned tasks, working time and cost."""
     return reports.monthly_task_volume(_cleaned(spark, root))
 
 
 def client_sector_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned task count and cost rolled up through the four client industry levels, with subtotals."""
     return reports.client_sector_rollup(_cleaned(spark, root))
 
 
 def translator_weekly_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Per scheduled translator and week: hours worked against the hours their shifts offer."""
     return reports.translator_weekly_utilization(_cleaned(spark, root), Tables(spark, root).translator_schedules)
 
 
 def pair_supply_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per language pair: task demand against rated, scheduled translator supply."""
     t = Tables(spark, root)
     return reports.pair_supply_demand(_cleaned(spark, root), t.translator_rates, t.translator_schedules)
 

@@ -17,22 +17,27 @@ def translator_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """One rate per translator and directed pair: the first non-null rate in sheet order."""
     return rates.rate_matrix(Tables(spark, root).translator_rates)
 
 
 def profile_pivot_fixed_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """One rate column per pair of a fixed list, one row per translator rating any of them."""
     return rates.pivot_rates(Tables(spark, root).translator_rates)
 
 
 def names_without_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled translator names with no rate row at all."""
     t = Tables(spark, root)
     return rates.names_without_rates(t.translator_schedules, t.translator_rates)
 
 
 def names_without_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Rated translator names with no schedule row (expected empty)."""
     t = Tables(spark, root)
     return rates.names_without_schedule(t.translator_schedules, t.translator_rates)
 
 
 def pair_rate_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per directed pair: how many translators offer it and their lowest, highest and mean rate."""
     return rates.pair_rate_summary(Tables(spark, root).translator_rates)

@@ -41,6 +41,7 @@ def page_tasks_last(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each of the four agency tables, as every page reports."""
     t = Tables(spark, root)
     return paging.row_counts({
         "task_log": t.task_log, "translator_schedules": t.translator_schedules,
@@ -49,10 +50,12 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_quality_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 raw task rows of highest quality evaluation, ties by index."""
     return paging.top_quality_tasks(Tables(spark, root).task_log, k=50)
 
 
 def head_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten rows of the task log in source order, with their identifying columns."""
     return paging.head_rows(Tables(spark, root).task_log, 10,
                             ["index", "TASK_ID", "START", "END", "TRANSLATOR", "MANUFACTURER"])
 
@@ -66,4 +69,5 @@ def sort_rows_natural(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_rows(spark: SparkSession, root: str) -> DataFrame:
+    """A gapless 0-based position for every task row by start, task id and index."""
     return paging.task_row_numbers(Tables(spark, root).task_log)

@@ -55,4 +55,5 @@ def tasks_as_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_layout_report(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, types and filled-value counts of each agency table."""
     return layout.table_layout(_sheets(spark, root))

@@ -25,30 +25,35 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_task_status_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the status feed into a table of each task's latest status."""
     table, ckpt = _folders(spark, "task_status_latest")
     status_feed.run_latest_status(_events(spark, root), table, ckpt)
     return status_feed.read_latest_status(spark, table)
 
 
 def stream_status_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the status feed into event counts per status and hour of event time; late events still count."""
     table, ckpt = _folders(spark, "status_counts_hourly")
     status_feed.run_hourly_counts(_events(spark, root), table, ckpt)
     return status_feed.read_hourly_counts(spark, table)
 
 
 def stream_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the status feed into each task's time from assignment to closing."""
     table, ckpt = _folders(spark, "cycle_times")
     status_feed.run_cycle_times(_events(spark, root), table, ckpt)
     return status_feed.read_cycle_times(spark, table)
 
 
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the status feed and keep events that arrived more than an hour after they happened."""
     table, ckpt = _folders(spark, "late_events")
     status_feed.run_late_events(_events(spark, root), table, ckpt)
     return status_feed.read_late_events(spark, table)
 
 
 def stream_request_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Validate requests as they stream in: valid ones to the requests table, the rest to quarantine."""
     base = workspace.output_dir(spark, "request_intake_stream")
     requests = stream_table(spark, root, schemas.TASK_REQUESTS, "task_requests.parquet")
     sink = intake.IntakeSink(f"{base}/requests", f"{base}/quarantine")
