@@ -44,11 +44,13 @@ def require_columns(df: DataFrame, names) -> None:
 
 
 def drop_columns(df: DataFrame, names) -> DataFrame:
+    """``df`` without ``names``; an unknown name is an error rather than ignored."""
     require_columns(df, names)
     return df.drop(*names)
 
 
 def move_first(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``name`` as its first column and the rest in their order."""
     require_columns(df, [name])
     return df.select(name, *[c for c in df.columns if c != name])
 
@@ -80,6 +82,7 @@ def rule_conditions(min_hours: float = MIN_HOURS) -> dict[str, Column]:
 
 
 def valid_condition(min_hours: float = MIN_HOURS) -> Column:
+    """All validity rules together: true only for a row the cleaning keeps."""
     rules = list(rule_conditions(min_hours).values())
     cond = rules[0]
     for r in rules[1:]:

@@ -43,6 +43,8 @@ def distinct_per_group(df: DataFrame, group: str, value: str, name: str = "estim
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probs=(0.5, 0.9, 0.99),
                      names=("p50", "p90", "p99"), accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per group: the row count and the given quantiles of ``value`` from a mergeable percentile sketch
+    (rank error at most n / ``accuracy``)."""
     agg = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("tasks"),
         F.percentile_approx(value, list(probs), accuracy).alias("_q"))

@@ -100,6 +100,8 @@ def mark_duplicates(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def validated_stream(requests: DataFrame, clients: DataFrame) -> DataFrame:
+    """Requests with every row-local check plus the stateful duplicate rule, keyed by TASK_ID (requests
+    without one stand alone)."""
     checked = checked_requests(requests, clients)
     return checked.groupBy("_task", "_alone").applyInPandasWithState(
         mark_duplicates, VERDICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
@@ -128,4 +130,6 @@ class IntakeSink:
 
 
 def run_intake(requests: DataFrame, clients: DataFrame, sink: IntakeSink, checkpoint: str) -> None:
+    """Validate all available requests into ``sink``; a rerun with the same checkpoint resumes after the
+    last batch."""
     run_available(validated_stream(requests, clients), checkpoint, output_mode="append", sink=sink)

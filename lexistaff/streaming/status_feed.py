@@ -26,6 +26,8 @@ def stage_rank(col: str = "STATUS"):
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
+    """Events with redelivered copies (same EVENT_ID) dropped; in a stream the seen ids live in the state
+    store."""
     return events.dropDuplicates(["EVENT_ID"])
 
 
@@ -60,30 +62,36 @@ def late_events(events: DataFrame, max_lag_hours: float = 1.0) -> DataFrame:
 
 
 def run_latest_status(events: DataFrame, table: str, checkpoint: str) -> None:
+    """Run the latest-status aggregate over all available events, upserting changed tasks into ``table``."""
     log = BatchLog(table)
     run_available(latest_status(events), checkpoint, sink=log.write)
 
 
 def read_latest_status(spark: SparkSession, table: str) -> DataFrame:
+    """The current latest status per task from the stored micro-batches."""
     cur = BatchLog(table).latest(spark, ["TASK_ID"])
     return cur.select("TASK_ID", "_latest.STATUS", "_latest.EVENT_TIME", "_latest.ACTOR", "events")
 
 
 def run_hourly_counts(events: DataFrame, table: str, checkpoint: str) -> None:
+    """Run the hourly per-status counts over all available events, upserting changed windows into ``table``."""
     counts = hourly_status_counts(events).select(F.col("window.start").alias("window_start"), "STATUS",
                                                  "event_count")
     run_available(counts, checkpoint, sink=BatchLog(table).write)
 
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The current count per hour and status from the stored micro-batches."""
     return BatchLog(table).latest(spark, ["window_start", "STATUS"])
 
 
 def run_cycle_times(events: DataFrame, table: str, checkpoint: str) -> None:
+    """Run the per-task assignment and closing bounds over all available events into ``table``."""
     run_available(cycle_bounds(events), checkpoint, sink=BatchLog(table).write)
 
 
 def read_cycle_times(spark: SparkSession, table: str) -> DataFrame:
+    """Assignment-to-close hours of every task with both bounds known."""
     cur = BatchLog(table).latest(spark, ["TASK_ID"])
     done = cur.where(F.col("assigned_at").isNotNull() & F.col("closed_at").isNotNull())
     return done.select("TASK_ID", "assigned_at", "closed_at",
@@ -97,4 +105,5 @@ def run_late_events(events: DataFrame, sink_path: str, checkpoint: str) -> None:
 
 
 def read_late_events(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The late events appended so far."""
     return spark.read.parquet(sink_path)

@@ -33,4 +33,6 @@ class TaskTable:
 
 
 def run_merge(task_rows: DataFrame, table: TaskTable, checkpoint: str) -> None:
+    """Merge all available task rows into ``table``; a rerun with the same checkpoint resumes after the
+    last batch."""
     run_available(task_rows, checkpoint, output_mode="append", sink=table.merge)
