@@ -7,6 +7,8 @@ of bytes other than space and the control characters 9 to 13; A-Z hash as a-z.
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,6 +53,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine: Python workers live on between tasks, next to others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def small_batches(batches, text: str, limit: int = 8 << 20):
     """Cut record batches into runs of rows holding about ``limit`` text bytes (a longer row alone)."""
     for batch in batches:
@@ -62,6 +72,7 @@ def small_batches(batches, text: str, limit: int = 8 << 20):
             last = max(first + 1, int(np.searchsorted(ends, reached, "right")))
             yield batch.slice(first, last - first)
             first = last
+        release_memory()
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:

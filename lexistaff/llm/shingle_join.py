@@ -29,7 +29,7 @@ from lexistaff.llm.prefix_tree import similar_pairs
 WORDS = 5
 SHARE = (3, 4)
 # Elements that one hash range holds, sets and elements that one chunk holds, about.
-RANGE_ELEMENTS = 2_000_000
+RANGE_ELEMENTS = 1_000_000
 CHUNK_SETS = 1_000
 CHUNK_ELEMENTS = 4_000_000
 # A shingle in this share of a task's first documents is common; its entries are dealt by set.
@@ -128,7 +128,7 @@ def _table(rows: list, names: str) -> pa.Table:
 
 def _deal(words: int, ranges: int, common):
     def deal(batches):
-        for batch in runs.small_batches(batches, "text", 24 << 20):
+        for batch in runs.small_batches(batches, "text"):
             sets = {_set_key(s): s for s in runs.shingle_sets(batch.column("text"), words) if len(s)}
             if not sets:
                 continue
@@ -151,13 +151,14 @@ def _shared_elements(ranges: int, common):
     """Elements of one hash range that two or more sets hold, with the number of those sets, dealt by set."""
 
     def shared(table: pa.Table) -> pa.Table:
+        runs.release_memory()
         key, size, element = _entries(table)
         order = np.argsort(element, kind="stable")
         ordered = element[order]
-        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        count = np.diff(np.append(np.flatnonzero(new), len(new)))
-        everywhere = _within(ordered, common.value)
-        order = order[(np.repeat(count, count) > 1) | everywhere]
+        same = ordered[1:] == ordered[:-1]
+        again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+        order = order[again | _within(ordered, common.value)]
+        del ordered, same, again
         key, size, element = key[order], size[order], element[order]
         order = np.lexsort((key, element))
         key, size, element = key[order], size[order], element[order]
@@ -178,6 +179,7 @@ def _able_sets(share: tuple[int, int]):
     part, whole = share
 
     def able(table: pa.Table) -> pa.Table:
+        runs.release_memory()
         key, size, element, rarity = _entries(table)
         order = np.lexsort((element, rarity, key))
         key, size, element = key[order], size[order], element[order]

@@ -18,8 +18,8 @@ import numpy as np
 
 from lexistaff.llm import runs
 
-_SLOTS_LOG2 = 20
-_STORED_IDS = 1 << 24
+_SLOTS_LOG2 = 19
+_STORED_IDS = 1 << 22
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Last bytes after which a space is sure to begin a new token: visible ASCII, and
