@@ -98,7 +98,9 @@ def pair_supply_demand(cleaned: DataFrame, rates: DataFrame, schedules: DataFram
     demand = (cleaned.where(F.col("SOURCE_LANG").isNotNull() & F.col("TARGET_LANG").isNotNull())
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_tasks")))
     supply = candidates(rates, schedules).groupBy(*keys).agg(F.count_distinct("NAME").alias("_translators"))
-    joined = demand.join(supply, keys, "full_outer")
+    # A pair that only translators without a schedule offer has no supply, but it is on offer.
+    rated = rates.dropna(subset=["TRANSLATOR", *keys, "HOURLY_RATE"]).select(*keys).distinct()
+    joined = demand.join(rated.join(supply, keys, "left"), keys, "full_outer")
     tasks = F.coalesce(F.col("_tasks"), F.lit(0)).cast("bigint")
     translators = F.coalesce(F.col("_translators"), F.lit(0)).cast("bigint")
     return joined.select(*keys, tasks.alias("tasks"), translators.alias("translators"),

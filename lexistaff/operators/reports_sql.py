@@ -78,11 +78,11 @@ PAIR_SUPPLY_DEMAND_SQL = f"""
 WITH {CLEANED_TASKS_SQL},
 demand AS (SELECT SOURCE_LANG, TARGET_LANG, count(*) AS tasks FROM cleaned
            WHERE SOURCE_LANG IS NOT NULL AND TARGET_LANG IS NOT NULL GROUP BY 1, 2),
-supply AS (SELECT SOURCE_LANG, TARGET_LANG, count(DISTINCT TRANSLATOR) AS translators
+supply AS (SELECT SOURCE_LANG, TARGET_LANG, count(DISTINCT TRANSLATOR) FILTER (
+             TRANSLATOR IN (SELECT NAME FROM translator_schedules WHERE NAME IS NOT NULL)) AS translators
            FROM (SELECT TRANSLATOR, SOURCE_LANG, TARGET_LANG FROM translator_rates
                  WHERE TRANSLATOR IS NOT NULL AND SOURCE_LANG IS NOT NULL AND TARGET_LANG IS NOT NULL
-                   AND HOURLY_RATE IS NOT NULL) r
-           WHERE TRANSLATOR IN (SELECT NAME FROM translator_schedules WHERE NAME IS NOT NULL) GROUP BY 1, 2)
+                   AND HOURLY_RATE IS NOT NULL) r GROUP BY 1, 2)
 SELECT coalesce(d.SOURCE_LANG, s.SOURCE_LANG) AS SOURCE_LANG, coalesce(d.TARGET_LANG, s.TARGET_LANG) AS TARGET_LANG,
        CAST(coalesce(d.tasks, 0) AS BIGINT) AS tasks, CAST(coalesce(s.translators, 0) AS BIGINT) AS translators,
        CASE WHEN coalesce(s.translators, 0) > 0 THEN coalesce(d.tasks, 0) / s.translators END AS tasks_per_translator

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexistaff import schemas, workspace
 from lexistaff.operators.audits import latest_task_rows
-from lexistaff.sources.tables import read_table
+from lexistaff.sources.tables import read_table, table_path
 from lexistaff.streaming import intake, status_feed, task_merge
 from lexistaff.streaming.sinks import stream_table
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    return stream_table(spark, root, schemas.STATUS_EVENTS, "status_events.parquet")
+    return stream_table(spark, table_path(root, "status_events"), schemas.STATUS_EVENTS)
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -55,7 +55,7 @@ def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
 def stream_request_intake(spark: SparkSession, root: str) -> DataFrame:
     """Validate requests as they stream in: valid ones to the requests table, the rest to quarantine."""
     base = workspace.output_dir(spark, "request_intake_stream")
-    requests = stream_table(spark, root, schemas.TASK_REQUESTS, "task_requests.parquet")
+    requests = stream_table(spark, table_path(root, "task_requests"), schemas.TASK_REQUESTS)
     sink = intake.IntakeSink(f"{base}/requests", f"{base}/quarantine")
     intake.run_intake(requests, read_table(spark, root, "client_terms"), sink, f"{base}/checkpoint")
     return sink.current(spark).select(*intake.VERDICT_COLUMNS)
@@ -64,7 +64,7 @@ def stream_request_intake(spark: SparkSession, root: str) -> DataFrame:
 def upsert_task_log(spark: SparkSession, root: str) -> DataFrame:
     """Stream the task log into the current task table keyed by TASK_ID."""
     table, ckpt = _folders(spark, "current_tasks")
-    rows = stream_table(spark, root, schemas.TASK_LOG, "task_log.parquet")
+    rows = stream_table(spark, table_path(root, "task_log"), schemas.TASK_LOG)
     merged = task_merge.TaskTable(table)
     task_merge.run_merge(rows, merged, ckpt)
     current = merged.current(spark)

@@ -112,8 +112,8 @@ class IntakeSink:
     ones (with their errors) to the quarantine log."""
 
     def __init__(self, requests_path: str, quarantine_path: str):
-        self.requests = BatchLog(requests_path)
-        self.quarantine = BatchLog(quarantine_path)
+        self.requests = BatchLog(requests_path, VERDICT_SCHEMA)
+        self.quarantine = BatchLog(quarantine_path, VERDICT_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

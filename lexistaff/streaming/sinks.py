@@ -16,30 +16,33 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "_batch"
 
 
-def stream_table(spark: SparkSession, folder: str, schema: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files read as a stream; ``file_glob`` picks one table
-    out of a folder that holds several."""
+def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table, stored as one file or as a folder of files, read as a stream."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Streams take a single file only where the path is a pattern; this one matches the path itself.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 class BatchLog:
-    """Rows of each micro-batch, stored under ``path/_batch=<id>``."""
+    """Rows of each micro-batch, stored under ``path/_batch=<id>``.
 
-    def __init__(self, path: str):
+    With a declared ``schema`` a log without any row yet reads as empty."""
+
+    def __init__(self, path: str, schema: str | None = None):
         self.path = path
+        self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        reader = spark.read
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, {BATCH_COLUMN} BIGINT")
+        return reader.parquet(self.path)
 
     def latest(self, spark: SparkSession, keys: list[str], order: Column | None = None) -> DataFrame:
         """Per key, the row with the greatest ``order`` (default: latest batch)."""
