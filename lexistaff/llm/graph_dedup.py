@@ -97,6 +97,7 @@ def _search(similarity: float):
     def links(graph: SmallWorld, ids, units, query_ids, queries, width: int):
         """Pairs (query, node) within the limit."""
         open_ = np.arange(len(queries))
+        yield open_[:0], open_[:0]
         while len(open_):
             width = min(width, len(ids))
             nodes, cosines = graph.search(queries[open_], width)

@@ -32,7 +32,9 @@ class Mix:
     """``documents``: ``row``, ``doc_id``, ``content`` (hash of the text), ``source``, ``size``, ``source_size``, ``target``.
     ``pieces``: what each document (``row``) has in the blocks of its source: ``source``, ``block``,
     ``start`` (words of the document before it) and ``words``.
-    ``items``: ``source``, ``block``, ``turn`` (its how-manieth pass, from 0), output ``shard`` and ``place``."""
+    ``items``: ``source``, ``block``, ``turn`` (its how-manieth pass, from 0), output ``shard`` and ``place``.
+
+    Spark takes ``items`` for small, since they are generated: join them with the hint ``merge``."""
 
     documents: DataFrame
     pieces: DataFrame
@@ -124,7 +126,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 def taken_words(mix: Mix) -> DataFrame:
     """One row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, the words the mix has of it."""
     times = mix.items.groupBy("source", "block").count().select(F.col("source").alias("_source"), F.col("block").alias("_block"), "count")
-    taken = mix.pieces.join(times, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))).groupBy("row").agg(F.sum(F.col("words") * F.col("count")).alias("taken"))
+    taken = mix.pieces.join(times.hint("merge"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))).groupBy("row").agg(F.sum(F.col("words") * F.col("count")).alias("taken"))
     return mix.documents.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
@@ -137,7 +139,7 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     mix = mix_sources(docs, doc_id, text, source, **options)
     items = mix.items.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "turn")
-    spans = mix.pieces.join(items, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+    spans = mix.pieces.join(items.hint("merge"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
     spans = spans.groupBy("row", "turn").agg(F.sum("words").alias("words"), F.array_sort(F.collect_list(F.struct("start", "words"))).alias("spans"))
     taken = spans.join(mix.documents.select("row", F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "size"), "row")
     taken = taken.groupBy("_id", "_content").agg(F.collect_list(F.struct("turn", (F.col("words") == F.col("size")).alias("whole"), "spans")).alias("_passes"))
