@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexistaff.functions.text import trim_whitespace
+from lexistaff.operators.matching import broadcast_if_small
 from lexistaff.schemas import STAGES
 
 
@@ -34,12 +35,16 @@ def task_current_status(task_log: DataFrame) -> DataFrame:
 
 def duplicate_task_audit(task_log: DataFrame) -> DataFrame:
     """Task ids with several rows: copies, distinct contents (ignoring index;
-    nulls and NaNs compare equal) and the first and last index."""
+    nulls and NaNs compare equal) and the first and last index.
+
+    Only the ids are counted over the whole log; contents are compared for
+    the rows of repeated ids alone."""
+    repeated = task_log.groupBy(F.col("TASK_ID").alias("_id")).count().where("count > 1").select("_id")
+    rows = task_log.join(broadcast_if_small(repeated), F.col("TASK_ID").eqNullSafe(F.col("_id")), "left_semi")
     content = F.struct(*[c for c in task_log.columns if c != "index"])
-    return (task_log.groupBy("TASK_ID").agg(
+    return rows.groupBy("TASK_ID").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct(content).alias("versions"),
         F.min("index").alias("first_index"), F.max("index").alias("last_index"))
-        .where(F.col("copies") > 1))
 
 
 def event_log_reconciliation(events: DataFrame, task_log: DataFrame) -> DataFrame:

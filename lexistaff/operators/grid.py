@@ -63,9 +63,15 @@ def facet_counts(df: DataFrame, facets: list[str], filters: dict) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
-def selection_summary(df: DataFrame, filters: dict, selected: Column) -> DataFrame:
+def selection_summary(df: DataFrame, filters: dict, selected: Column | DataFrame) -> DataFrame:
     """'N of M selected': rows passing the filters that are selected, and all
-    rows passing them, in one aggregate."""
+    rows passing them, in one aggregate. ``selected`` is a condition, or a table
+    of the ticked rows' keys whose one column is named as the key is in ``df``."""
+    if isinstance(selected, DataFrame):
+        key = selected.columns[0]
+        ticked = selected.distinct().withColumnRenamed(key, "_ticked")
+        df = df.join(ticked, F.col(key) == F.col("_ticked"), "left")
+        selected = F.col("_ticked").isNotNull()
     passes = _all(column_filters(filters).values())
     return df.agg(
         F.count_if(passes & F.coalesce(selected, F.lit(False))).cast("bigint").alias("selected"),

@@ -3,9 +3,9 @@
 A page asks for ``per_page`` rows after ``offset`` others. Shallow pages use
 Spark's bounded top-k (``TakeOrderedAndProject``), which keeps at most
 ``offset + per_page`` rows per task. A page near the end is read as a top-k of
-the reversed order. Anything deeper numbers the whole table once with a
-range-partitioned scan and filters the position range, so no task ever holds
-a deep offset's worth of rows.
+the reversed order. Anything deeper numbers only the sort column and the key with
+a range-partitioned scan and fetches the rows of the page by them, so no task ever
+holds a deep offset's worth of rows.
 """
 
 from __future__ import annotations
@@ -90,13 +90,25 @@ def paginate(df: DataFrame, page: int = 1, per_page: int = 10, sort_by: str = "i
         rows = df.orderBy(*rev).offset(total - offset - on_page).limit(on_page)
         ordered = Window.orderBy(*fwd)
     else:
-        numbered = number_rows(df, fwd, name="_pos", start=0)
-        rows = numbered.where((F.col("_pos") >= offset) & (F.col("_pos") < offset + per_page))
-        return rows.select(*envelope, (F.col("_pos") - offset + 1).cast("int").alias("position"), *columns)
+        rows = _fetch_positions(df, list(dict.fromkeys([sort_col, key])), fwd, offset, on_page)
+        ordered = Window.orderBy(*fwd)
     # at most per_page rows remain, so numbering them in one task is free
     return rows.select(*envelope, F.row_number().over(ordered).cast("int").alias("position"), *columns)
 
 
+def _fetch_positions(df: DataFrame, keys: list[str], order: list[Column], offset: int, count: int) -> DataFrame:
+    """The ``count`` rows of ``df`` from position ``offset`` in ``order``, which ``keys`` decide.
+
+    Rows that repeat the page's first keys may lie before the page; they are skipped."""
+    numbered = number_rows(df.select(*keys), order, name="_pos", start=0)
+    page = numbered.where((F.col("_pos") >= offset) & (F.col("_pos") < offset + count))
+    wanted = F.broadcast(page.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct())
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    first = F.broadcast(page.where(F.col("_pos") == offset).select(*[F.col(k).alias(f"_key_{k}") for k in keys]))
+    skipped = numbered.where(F.col("_pos") < offset).join(first, same, "left_semi").count()
+    return df.join(wanted, same, "left_semi").orderBy(*order).offset(skipped).limit(count)
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``COUNT(*)`` of each table, one row per table."""
     parts = [df.agg(F.count(F.lit(1)).alias("total")).select(F.lit(name).alias("table_name"), "total")

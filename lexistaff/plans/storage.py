@@ -14,7 +14,7 @@ from lexistaff.sources.tables import Tables, read_table
 
 
 # DuckDB text of what publish_tables and export_csv_tables report: every row
-# of each sheet is stored (and read back) unchanged.
+# of each sheet is stored.
 PUBLISHED_ROW_COUNTS_SQL = """
 SELECT 'task_log' AS table_name, count(*) AS row_count FROM task_log
 UNION ALL SELECT 'translator_schedules', count(*) FROM translator_schedules
@@ -34,15 +34,16 @@ def _sheets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in AGENCY_SHEETS}
 
 
-def publish_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the four sheets into a new catalog database under the shared folder."""
-    database = f"agency_{uuid.uuid4().hex[:12]}"
-    location = workspace.output_dir(spark, "catalog")
+def publish_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Publish the four sheets into the catalog database ``database``, which must not
+    hold them yet. Without a name, a new one under the shared folder is used."""
+    location = None if database else workspace.output_dir(spark, "catalog")
+    database = database or f"agency_{uuid.uuid4().hex[:12]}"
     return catalog.publish_tables(spark, _sheets(spark, root), database, location)
 
 
 def export_csv_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Export the four sheets as CSV folders and report the rows read back."""
+    """Export the four sheets as CSV folders and report the rows written."""
     return csv_export.export_tables(spark, _sheets(spark, root), workspace.output_dir(spark, "csv_export"))
 
 

@@ -9,10 +9,12 @@ of part files, written in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lexistaff.operators.cleaning import move_first
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -29,13 +31,16 @@ READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
 
 
 def _export_frame(df: DataFrame, index: str = "index") -> DataFrame:
-    rest = [c for c in df.columns if c != index]
-    return df.select(F.col(index).alias(""), *rest)
+    return move_first(df, index).withColumnRenamed(index, "")
 
 
-def export_csv(df: DataFrame, path: str, index: str = "index") -> None:
-    """Write one table as a CSV folder at ``path``, replacing an earlier export."""
-    _export_frame(df, index).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, index: str = "index") -> int:
+    """Write one table as a CSV folder at ``path``, replacing an earlier export;
+    returns the rows written, counted on the way."""
+    written = Observation()
+    counted = _export_frame(df, index).observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return written.get.get("rows", 0)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType, index: str = "index") -> DataFrame:
@@ -46,15 +51,6 @@ def read_csv_export(spark: SparkSession, path: str, schema: StructType, index: s
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Export every table under ``folder/<name>`` and count the rows read back."""
-    parts = []
-    for name, df in tables.items():
-        target = f"{folder.rstrip('/')}/{name}"
-        export_csv(df, target)
-        back = read_csv_export(spark, target, df.schema)
-        parts.append(back.agg(F.count(F.lit(1)).alias("rows_written"))
-                     .select(F.lit(name).alias("table_name"), "rows_written"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Export every table under ``folder/<name>`` and report the rows written."""
+    counts = [(name, export_csv(df, f"{folder.rstrip('/')}/{name}")) for name, df in tables.items()]
+    return spark.createDataFrame(counts, "table_name STRING, rows_written BIGINT")

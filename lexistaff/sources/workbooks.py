@@ -288,8 +288,8 @@ def sheet_table(rows: DataFrame, sheet: str, schema: str | StructType, *, key: s
     """One sheet as a typed table with the declared ``schema``.
 
     A header named like ``key`` gives each row its key; a sheet without one is
-    numbered 0, 1, ... across its files in file-name order (each file's rows
-    offset by the rows of the files before it, one count per file).
+    numbered from 0 across its files in file-name order. A blank row takes a
+    number too, so each file starts after the last row number of the files before it.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     picked = rows.where(F.col("sheet") == sheet)
@@ -299,7 +299,7 @@ def sheet_table(rows: DataFrame, sheet: str, schema: str | StructType, *, key: s
     if has_key:
         stated = F.try_element_at(F.col("cells"), F.lit(key)).cast(struct[key].dataType)
         typed = typed.withColumn("_stated", stated)
-        per_file = picked.groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
+        per_file = picked.groupBy("file").agg((F.max("row") + 1).alias("_n"))
         # one row per file, so this unpartitioned window is as small as the file list
         in_file_order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         offsets = per_file.select("file", (F.sum("_n").over(in_file_order) - F.col("_n")).alias("_offset"))

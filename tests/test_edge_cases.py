@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from lexistaff import schemas, workspace
 from lexistaff.functions.text import natural_sort_key
 from lexistaff.functions.time import hours_between
-from lexistaff.operators import cleaning, forms, matching, paging, rates, series
+from lexistaff.operators import audits, cleaning, forms, grid, matching, paging, rates, series
 from lexistaff.operators.scan import number_rows, running_sums
-from lexistaff.sources import catalog, csv_export, json_records
+from lexistaff.sources import catalog, csv_export, json_records, workbooks
 
 T0 = dt.datetime(2026, 3, 2, 9, 0, 0)
 
@@ -165,6 +165,34 @@ def test_deep_pages_equal_shallow_pages(spark):
             assert sorted((r.position, r["index"]) for r in numbered) == key
 
 
+def test_deep_pages_with_repeated_keys(spark):
+    df = spark.createDataFrame([(i // 3, float(i // 9)) for i in range(40)], "`index` BIGINT, v DOUBLE")
+    for page in range(1, 6):
+        near, deep = (paging.paginate(df, page, 8, "v", topk_limit=n).collect() for n in (1000, 0))
+        assert near == deep
+
+
+def test_selection_by_keys(spark):
+    df = spark.createDataFrame([(1, "ab"), (2, "b"), (3, "ab"), (None, "ab")], "`index` BIGINT, t STRING")
+    ticked = spark.createDataFrame([(1,), (1,), (2,), (9,), (None,)], "`index` BIGINT")
+    assert tuple(grid.selection_summary(df, {"t": "a"}, ticked).first()) == (1, 3)
+
+
+def test_blank_workbook_rows_keep_their_numbers(spark):
+    # made-up decoded rows without an index column; row 1 of the first file is blank
+    rows = spark.createDataFrame([("a.xlsx", "Clients", n, {"CLIENT_NAME": f"a{n}"}) for n in (0, 2)]
+                                 + [("b.xlsx", "Clients", n, {"CLIENT_NAME": f"b{n}"}) for n in (0, 1)],
+                                 "file STRING, sheet STRING, row BIGINT, cells MAP<STRING, STRING>")
+    table = workbooks.sheet_table(rows, "Clients", "`index` BIGINT, CLIENT_NAME STRING")
+    assert {tuple(r) for r in table.collect()} == {(0, "a0"), (2, "a2"), (3, "b0"), (4, "b1")}
+
+
+def test_duplicate_audit_counts_only_repeated_ids(spark):
+    log = spark.createDataFrame([(0, 7, 1.0), (1, 7, 1.0), (2, 7, 2.0), (3, 8, 1.0), (4, None, None), (5, None, None)],
+                                "`index` BIGINT, TASK_ID BIGINT, COST DOUBLE")
+    assert {tuple(r) for r in audits.duplicate_task_audit(log).collect()} == {(7, 3, 2, 0, 2), (None, 2, 1, 4, 5)}
+
+
 def test_page_order_nulls_and_bytes(spark):
     df = spark.createDataFrame([(0, "a"), (1, None), (2, "Z"), (3, "é")], "`index` BIGINT, NAME STRING")
     asc = paging.paginate(df, 1, 10, "name", True).orderBy("position").collect()
