@@ -29,6 +29,12 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return micros_between(start, end) / F.lit(MICROS_PER_HOUR)
 
 
+def round_to_second(ts: str | Column) -> Column:
+    """The nearest whole second of a zone-less timestamp. Cutting its text, unlike
+    ``date_trunc``, never passes through the session zone."""
+    return F.to_timestamp_ntz(F.substring((_c(ts) + F.expr("INTERVAL '0.5' SECOND")).cast("string"), 1, 19))
+
+
 def month_start(ts: str | Column) -> Column:
     """First day of the timestamp's calendar month, as a date."""
     return F.trunc(F.to_date(_c(ts)), "month")

@@ -27,6 +27,19 @@ def current_stage(stage_cols=STAGES) -> tuple[Column, Column]:
     return name, time
 
 
+def latest_task_versions(task_log: DataFrame) -> DataFrame:
+    """``task_log`` without superseded rows: of the rows sharing a TASK_ID only the
+    one with the greatest index stays; a row without TASK_ID is a task of its own.
+
+    Only ids are grouped over the whole log. The few repeated ones then meet the
+    log in one (broadcast, if small) join, so whole rows need no shuffle."""
+    repeated = (task_log.where(F.col("TASK_ID").isNotNull()).groupBy(F.col("TASK_ID").alias("_id"))
+                .agg(F.max("index").alias("_last"), F.count(F.lit(1)).alias("_copies"))
+                .where("_copies > 1").drop("_copies"))
+    joined = task_log.join(broadcast_if_small(repeated), F.col("TASK_ID") == F.col("_id"), "left")
+    return joined.where(F.col("_last").isNull() | (F.col("index") == F.col("_last"))).select(*task_log.columns)
+
+
 def task_current_status(task_log: DataFrame) -> DataFrame:
     latest = latest_rows(task_log, "TASK_ID", ["index", *STAGES])
     status, when = current_stage()
@@ -79,14 +92,19 @@ def name_key(col: str) -> Column:
     return F.lower(trim_whitespace(col))
 
 
+def name_variants(task_log: DataFrame, column: str, names: DataFrame, name_col: str) -> DataFrame:
+    """Values of ``column`` that match a name of ``names`` only after trimming and
+    lower-casing, with the name they should read (the smallest, if several) and
+    their row counts."""
+    unmatched = unmatched_names(task_log, column, names, name_col)
+    keyed = (names.where(F.col(name_col).isNotNull()).groupBy(name_key(name_col).alias("_key"))
+             .agg(F.min(name_col).alias(name_col)))
+    return unmatched.join(keyed, name_key(column) == keyed["_key"]).select(column, name_col, "task_rows")
+
+
 def translator_name_variants(task_log: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Task-log translator names that match a schedule name only after trimming
-    and lower-casing, with the schedule name they should read."""
-    unmatched = unmatched_names(task_log, "TRANSLATOR", schedules, "NAME")
-    keyed = (schedules.where(F.col("NAME").isNotNull()).groupBy(name_key("NAME").alias("_key"))
-             .agg(F.min("NAME").alias("NAME")))
-    joined = unmatched.join(keyed, name_key("TRANSLATOR") == keyed["_key"])
-    return joined.select("TRANSLATOR", "NAME", "task_rows")
+    """Spellings of translators in the task log that should read as a schedule name."""
+    return name_variants(task_log, "TRANSLATOR", schedules, "NAME")
 
 
 def latest_task_rows(task_log: DataFrame) -> DataFrame:

@@ -95,6 +95,15 @@ UNION ALL SELECT 'TARGET_LANG', TARGET_LANG, count(*) FROM f WHERE p_type GROUP
 UNION ALL SELECT 'PM', PM, count(*) FROM f WHERE p_type AND p_target GROUP BY 2
 """
 
+SELECTED_KEYS_SQL = """
+WITH best AS (SELECT "index" FROM task_log ORDER BY QUALITY_EVALUATION DESC NULLS LAST, "index" LIMIT 50),
+repeated AS (SELECT min("index") AS lo, max("index") AS hi FROM task_log WHERE TASK_ID IS NOT NULL
+             GROUP BY TASK_ID HAVING count(*) > 1),
+ticked AS (SELECT "index" FROM best UNION SELECT lo FROM repeated UNION SELECT hi FROM repeated)
+SELECT count(*) FILTER (WHERE "index" IN (SELECT "index" FROM ticked)) AS selected, count(*) AS total
+FROM task_log WHERE contains(lower(TASK_TYPE), 'trans')
+"""
+
 SELECTION_SUMMARY_SQL = """
 SELECT count(*) FILTER (WHERE QUALITY_EVALUATION >= 9.5) AS selected, count(*) AS total
 FROM task_log WHERE contains(lower(TASK_TYPE), 'proof')

@@ -24,8 +24,8 @@ terms AS (SELECT CLIENT_NAME, arg_min({'price': SELLING_HOURLY_PRICE, 'minq': MI
           FROM client_terms WHERE CLIENT_NAME IS NOT NULL GROUP BY CLIENT_NAME)
 """
 
-AVAILABILITY_SQL = """
-pairs AS (SELECT r.*, c.NAME, c.HOURLY_RATE, c.s FROM req r JOIN cand c USING (SOURCE_LANG, TARGET_LANG)),
+# Shift hours of each row of ``pairs`` inside its window.
+SHIFT_HOURS_SQL = """
 days AS (SELECT p.REQUEST_ID, p.NAME, p."START" AS ws, p."END" AS we, p.s,
                 CAST(unnest(generate_series(date_trunc('day', p."START") - INTERVAL 1 DAY, p."END",
                                             INTERVAL 1 DAY)) AS DATE) AS d
@@ -43,6 +43,11 @@ avail AS (SELECT REQUEST_ID, NAME,
           FROM shifts GROUP BY 1, 2),
 """
 
+AVAILABILITY_SQL = f"""
+pairs AS (SELECT r.*, c.NAME, c.HOURLY_RATE, c.s FROM req r JOIN cand c USING (SOURCE_LANG, TARGET_LANG)),
+{SHIFT_HOURS_SQL}
+"""
+
 def checks_sql(stats_join: str = "st.TRANSLATOR = p.NAME") -> str:
     return """
 checked AS (

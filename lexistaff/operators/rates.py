@@ -90,6 +90,33 @@ def pivot_rates(rates: DataFrame, pairs=FIXED_PROFILE_PAIRS) -> DataFrame:
     return picked.select(F.col("TRANSLATOR").alias("NAME"), *[out for _, _, out in pairs])
 
 
+def rate_columns(rates: DataFrame) -> list[str]:
+    """Labels of all language pairs that some translator has a rate for, by code point.
+    The list is bounded by the languages, not by the number of rates."""
+    return sorted(r[0] for r in _usable_rates(rates).select(language_pair()).distinct().collect())
+
+
+def wide_profiles(profiles: DataFrame, columns: list[str]) -> DataFrame:
+    """``translator_profiles`` with one rate column per pair label instead of the map."""
+    cells = [F.try_element_at("RATES", F.lit(c)).alias(c) for c in columns]
+    return profiles.select(*SCHEDULE_COLUMNS, *cells)
+
+
+def rate_column_report(wide: DataFrame, columns: list[str]) -> DataFrame:
+    """Per rate column of ``wide`` its place, its filled rows and their mean rate."""
+    listed = wide.sparkSession.createDataFrame(list(enumerate(columns, 1)), "position INT, column_name STRING")
+    if not columns:
+        return listed.select("column_name", "position", F.lit(0).cast("bigint").alias("filled"),
+                             F.lit(None).cast("double").alias("mean_rate"))
+    cells = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(f"`{c.replace('`', '``')}`").alias("rate"))
+        for i, c in enumerate(columns, 1)])).alias("cell")).select("cell.*")
+    filled = cells.where(F.col("rate").isNotNull()).groupBy("position").agg(
+        F.count(F.lit(1)).alias("filled"), F.avg("rate").alias("mean_rate"))
+    return listed.join(filled, "position", "left").select(
+        "column_name", "position", F.coalesce("filled", F.lit(0)).cast("bigint").alias("filled"), "mean_rate")
+
+
 def names_without_rates(schedules: DataFrame, rates: DataFrame) -> DataFrame:
     """Scheduled names with no rate row at all (exact comparison)."""
     named = schedules.select("NAME").where(F.col("NAME").isNotNull())
@@ -138,6 +165,17 @@ SELECT s."index", s.NAME, s."START", s."END", s.MON, s.TUES, s.WED, s.THURS, s.F
 FROM translator_schedules s LEFT JOIN maps m ON s.NAME = m.TRANSLATOR
 """
 
+RATE_COLUMNS_SQL = f"""
+WITH {_USABLE_RATES_SQL},
+per_pair AS (SELECT TRANSLATOR, SOURCE_LANG || '_' || TARGET_LANG AS column_name,
+                    arg_min(HOURLY_RATE, "index") AS rate
+             FROM usable GROUP BY 1, 2)
+SELECT column_name, CAST(row_number() OVER (ORDER BY column_name) AS INTEGER) AS position,
+       count(s."index") AS filled, avg(rate) FILTER (WHERE s."index" IS NOT NULL) AS mean_rate
+FROM per_pair p LEFT JOIN translator_schedules s ON s.NAME = p.TRANSLATOR
+GROUP BY column_name
+"""
+
 PIVOT_FIXED_PAIRS_SQL = """
 SELECT TRANSLATOR AS NAME,
   arg_min(HOURLY_RATE, "index") FILTER (WHERE SOURCE_LANG = 'English' AND TARGET_LANG = 'Spanish (Iberian)') AS EN_ES,

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexistaff.operators import cleaning, forms, grid, series
+from lexistaff.operators import audits, cleaning, forms, grid, paging, series
 from lexistaff.sources.tables import Tables
 
 
@@ -29,6 +29,16 @@ def selection_summary(spark: SparkSession, root: str) -> DataFrame:
                                   F.col("QUALITY_EVALUATION") >= 9.5)
 
 
+def selected_keys_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Translation tasks, ticked where they are among the 50 of best quality or the
+    first or last log row of a repeated task id."""
+    log = Tables(spark, root).task_log
+    repeated = audits.duplicate_task_audit(log).where(F.col("TASK_ID").isNotNull())
+    ticked = (paging.top_quality_tasks(log).select("index")
+              .union(repeated.select(F.explode(F.array("first_index", "last_index")))))
+    return grid.selection_summary(log, {"TASK_TYPE": "trans"}, ticked)
+
+
 def trailing_days(spark: SparkSession, root: str) -> DataFrame:
     """The daily traffic series from 30 days before 2026-06-30 onwards, the chart's trailing window."""
     return series.trailing_days(Tables(spark, root).traffic_daily, "2026-06-30", 30)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexistaff import workspace
-from lexistaff.operators import cleaning, reports, sketches
+from lexistaff.operators import cleaning, curation, past_assignments, reports, sketches, workload
 from lexistaff.sources.tables import Tables
 
 
@@ -29,6 +29,32 @@ def _cleaned(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.cleaned_tasks(Tables(spark, root).task_log)
 
 
+def _curated(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return curation.curated_tasks(t.task_log, t.translator_schedules, t.client_terms)
+
+
+def curated_task_history(spark: SparkSession, root: str) -> DataFrame:
+    """One valid row per task with corrected names, stored as the history to learn from."""
+    return workspace.store(_curated(spark, root), workspace.output_dir(spark, "curated_tasks"))
+
+
+def past_assignment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each past assignment kept its client's price and quality limits and the translator's shifts."""
+    t = Tables(spark, root)
+    return past_assignments.past_assignment_audit(_cleaned(spark, root), t.translator_schedules, t.client_terms)
+
+
+def stage_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and workflow stage: tasks that entered and left, and those waiting at the day's end."""
+    return workload.stage_backlog_daily(Tables(spark, root).task_log)
+
+
+def translator_peak_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per translator: most tasks at one moment, when that was, and the hours with any task in work."""
+    return workload.peak_workload(_curated(spark, root))
+
+
 def quality_by_task_type(spark: SparkSession, root: str) -> DataFrame:
     """Per task type over cleaned tasks: volume, mean quality and on-time share."""
     return reports.quality_by_task_type(_cleaned(spark, root))

@@ -16,6 +16,20 @@ def translator_profiles(spark: SparkSession, root: str) -> DataFrame:
     return workspace.store(profiles, workspace.output_dir(spark, "translator_profiles"))
 
 
+def translator_profiles_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Store the profiles with one rate column per language pair of the rate sheet, and report those columns.
+
+    Languages compare exactly, so two columns may differ only in case; a session
+    of its own tells such names apart and leaves the caller's settings alone."""
+    path = workspace.output_dir(spark, "translator_profiles_wide")
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    t = Tables(exact, root)
+    columns = rates.rate_columns(t.translator_rates)
+    profiles = rates.translator_profiles(t.translator_schedules, t.translator_rates)
+    return rates.rate_column_report(workspace.store(rates.wide_profiles(profiles, columns), path), columns)
+
+
 def rate_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One rate per translator and directed pair: the first non-null rate in sheet order."""
     return rates.rate_matrix(Tables(spark, root).translator_rates)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexistaff import schemas, workspace
 from lexistaff.operators.audits import latest_task_rows
 from lexistaff.sources.tables import read_table, table_path
-from lexistaff.streaming import intake, status_feed, task_merge
+from lexistaff.streaming import deadlines, intake, status_feed, task_merge
 from lexistaff.streaming.sinks import stream_table
 
 
@@ -52,6 +52,15 @@ def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     return status_feed.read_late_events(spark, table)
 
 
+def stream_overdue_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the status feed against the log's deadlines and alert each task that misses its own, once."""
+    base, ckpt = _folders(spark, "overdue_tasks")
+    ends = workspace.cut_lineage(deadlines.task_deadlines(read_table(spark, root, "task_log")))
+    watch = deadlines.OverdueWatch(base, ends)
+    watch.run(_events(spark, root), ckpt)
+    return watch.overdue()
+
+
 def stream_request_intake(spark: SparkSession, root: str) -> DataFrame:
     """Validate requests as they stream in: valid ones to the requests table, the rest to quarantine."""
     base = workspace.output_dir(spark, "request_intake_stream")

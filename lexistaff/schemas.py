@@ -39,6 +39,8 @@ ISSUE_REPORTS = "REPORT_ID BIGINT, SUBMITTED_AT TIMESTAMP_NTZ, TITLE STRING, DES
 
 TRAFFIC_DAILY = "`date` DATE, desktop BIGINT, mobile BIGINT"
 
+OFFICE_WORKBOOKS = "WORKBOOK_ID BIGINT, FILE_NAME STRING, RECEIVED_AT TIMESTAMP_NTZ, CONTENT BINARY"
+
 TABLES = {
     "task_log": TASK_LOG,
     "translator_schedules": TRANSLATOR_SCHEDULES,
@@ -48,6 +50,7 @@ TABLES = {
     "task_requests": TASK_REQUESTS,
     "issue_reports": ISSUE_REPORTS,
     "traffic_daily": TRAFFIC_DAILY,
+    "office_workbooks": OFFICE_WORKBOOKS,
 }
 
 # The four sheets of the agency workbook, in workbook order.

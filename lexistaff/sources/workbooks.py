@@ -17,12 +17,14 @@ as ISO text (``yyyy-MM-dd HH:mm:ss.SSSSSS``) exact to the microsecond.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
-from xml.etree.ElementTree import iterparse
+from xml.etree.ElementTree import ParseError, iterparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,6 +50,13 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that show a date or time (ECMA-376, part 1, 18.8.30).
 _BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47})
 
+# What decoding a damaged or encrypted workbook can raise.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OverflowError,
+               NotImplementedError, RuntimeError)
+
+# Key of a failure's reason among the ``cells`` of an unreadable workbook's row.
+REASON = "reason"
+
 # Rows per Arrow batch handed back to Spark.
 _BATCH_ROWS = 8192
 
@@ -177,8 +186,10 @@ def _cell_text(cell, shared: list[str], date_styles: set[int], epoch: dt.datetim
 
 def _sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str], date_styles: set[int],
                 epoch: dt.datetime) -> Iterator[tuple[int, dict[str, str]]]:
-    """(0-based data row, {header: text}) for each row below the header; empty rows are skipped."""
+    """(0-based data row, {header: text}) for each row below the header. Blank rows are
+    skipped but counted; a row that states no number follows the one before it."""
     header: list[str] | None = None
+    row_number = -1
     with zf.open(part) as stream:
         for _, el in iterparse(stream, events=("end",)):
             if el.tag != f"{_MAIN}row":
@@ -191,16 +202,18 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str], date_styles:
                 if text is not None:
                     values[pos] = text
                 pos += 1
-            row_number = int(el.get("r")) - 1 if el.get("r") else None
+            row_number = int(el.get("r")) - 1 if el.get("r") else row_number + 1
             el.clear()
             if header is None:
+                if not values:
+                    continue
                 width = max(values, default=-1) + 1
                 header = [values.get(i, "") for i in range(width)]
-                header_row = row_number or 0
+                header_row = row_number
                 continue
             cells = {header[i]: v for i, v in values.items() if i < len(header) and header[i] != ""}
             if cells:
-                yield (row_number - header_row - 1 if row_number is not None else None), cells
+                yield row_number - header_row - 1, cells
 
 
 def decode_workbook(path: str, content: bytes) -> Iterator[tuple[str, str, int, dict[str, str]]]:
@@ -211,8 +224,8 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple[str, str, int,
         date_styles = _date_styles(zf)
         epoch = _EPOCH_1904 if date1904 else _EPOCH_1900
         for name, part in sheets:
-            for i, (row, cells) in enumerate(_sheet_rows(zf, part, shared, date_styles, epoch)):
-                yield path, name, (i if row is None else row), cells
+            for row, cells in _sheet_rows(zf, part, shared, date_styles, epoch):
+                yield path, name, row, cells
 
 
 _ARROW_SCHEMA = pa.schema([
@@ -221,7 +234,18 @@ _ARROW_SCHEMA = pa.schema([
 ])
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rows_or_reason(path: str, content: bytes | None) -> Iterator[tuple]:
+    """The rows of a workbook; where it cannot be read (to its end), the last row has no sheet but the reason."""
+    if content is None:
+        yield path, None, None, {REASON: "no content"}
+        return
+    try:
+        yield from decode_workbook(path, content)
+    except _UNREADABLE as error:
+        yield path, None, None, {REASON: f"{type(error).__name__}: {error}"}
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch], decode=decode_workbook) -> Iterator[pa.RecordBatch]:
     buf: list[tuple] = []
 
     def flush() -> pa.RecordBatch:
@@ -237,7 +261,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         paths = batch.column("path").to_pylist()
         for i, path in enumerate(paths):
             content = batch.column("content")[i].as_py()
-            for rec in decode_workbook(path, content):
+            for rec in decode(path, content):
                 buf.append(rec)
                 if len(buf) >= _BATCH_ROWS:
                     yield flush()
@@ -245,14 +269,27 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield flush()
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, *, report_unreadable: bool = False) -> DataFrame:
     """Long rows ``(file, sheet, row, cells)`` of workbooks given as
     ``(path, content)`` rows, the shape of a ``binaryFile`` listing.
 
     Each task decodes its files one at a time, and batches stream out as a
     sheet is parsed, so a task never holds a whole sheet of rows.
+
+    An unreadable workbook fails the job, or, with ``report_unreadable``, adds a
+    row without a sheet whose ``cells`` hold the reason. Rows decoded before the
+    damage was met stay; ``split_readable`` takes them out.
     """
-    return files.select("path", "content").mapInArrow(_decode_batches, ROWS_SCHEMA)
+    decode = functools.partial(_decode_batches, decode=_rows_or_reason) if report_unreadable else _decode_batches
+    return files.select("path", "content").mapInArrow(decode, ROWS_SCHEMA)
+
+
+def split_readable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded rows, which must be stored, without those of unreadable workbooks, and (file, reason) of these."""
+    unreadable = rows.where(F.col("sheet").isNull()).select("file", F.col("cells")[REASON].alias("reason"))
+    readable = rows.where(F.col("sheet").isNotNull()).join(
+        broadcast_if_small(unreadable.select("file")), "file", "left_anti")
+    return readable, unreadable
 
 
 def list_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
@@ -276,7 +313,7 @@ def list_sheets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _typed(cells, name: str, data_type) -> F.Column:
+def typed_cell(cells, name: str, data_type) -> F.Column:
     text = F.try_element_at(cells, F.lit(name))
     if isinstance(data_type, StringType):
         return text.alias(name)
@@ -295,7 +332,7 @@ def sheet_table(rows: DataFrame, sheet: str, schema: str | StructType, *, key: s
     picked = rows.where(F.col("sheet") == sheet)
     fields = [f for f in struct.fields if f.name != key]
     has_key = key in [f.name for f in struct.fields]
-    typed = picked.select("file", "row", "cells", *[_typed(F.col("cells"), f.name, f.dataType) for f in fields])
+    typed = picked.select("file", "row", "cells", *[typed_cell(F.col("cells"), f.name, f.dataType) for f in fields])
     if has_key:
         stated = F.try_element_at(F.col("cells"), F.lit(key)).cast(struct[key].dataType)
         typed = typed.withColumn("_stated", stated)
@@ -317,14 +354,17 @@ def ingest_workbooks(spark: SparkSession, source: str | DataFrame, out_dir: str,
 
     ``tables`` maps a table name to its declared schema; ``sheet_tables``
     maps sheet names to table names (the agency workbook's by default). The
-    decoded long rows are written once, so the four tables cost one parse.
+    decoded long rows are written once, so the four tables cost one parse. Unreadable
+    workbooks are set aside with their reason under ``out_dir/_unreadable``.
     """
     sheet_tables = sheet_tables or AGENCY_SHEET_TABLES
     decoded_path = f"{out_dir.rstrip('/')}/_decoded"
     files = list_workbooks(spark, source) if isinstance(source, str) else source
     # stored by sheet, so each table below reads only its own sheet's folder
-    decode_workbooks(files).write.mode("errorifexists").partitionBy("sheet").parquet(decoded_path)
-    decoded = spark.read.schema(ROWS_SCHEMA).parquet(decoded_path)
+    decoded = decode_workbooks(files, report_unreadable=True)
+    decoded.write.mode("errorifexists").partitionBy("sheet").parquet(decoded_path)
+    decoded, unreadable = split_readable(spark.read.schema(ROWS_SCHEMA).parquet(decoded_path))
+    unreadable.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/_unreadable")
     summaries = []
     for sheet, table in sheet_tables.items():
         typed = sheet_table(decoded, sheet, tables[table])

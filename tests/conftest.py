@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("task_log", "translator_schedules", "translator_rates", "client_terms", "status_events",
-          "task_requests", "issue_reports", "traffic_daily")
+          "task_requests", "issue_reports", "traffic_daily", "office_workbooks")
 
 
 @pytest.fixture(scope="session")
