@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from lexistaff.functions.shifts import SHIFT_TERMS, WINDOW_TERMS, shift_terms, staged_overlap, window_terms
 from lexistaff.operators.keys import first_row_per_key
@@ -24,6 +25,9 @@ from lexistaff.schemas import WEEKDAY_FLAGS
 # Largest side, in rows, that a join may broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Largest such side in bytes, as its values take in memory.
+BROADCAST_BYTE_LIMIT = 256 * 2**20
+
 WILDCARDS = ("Price", "Quality", "Deadline")
 
 # Decimals kept in a score before ranking.
@@ -31,8 +35,17 @@ SCORE_DECIMALS = 9
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` is proven small enough to send to every task (one count)."""
-    return df.count() <= max_rows
+    """Whether ``df`` is proven small enough to send to every task: its rows and the
+    bytes of its values are measured in one pass."""
+    width = F.lit(16 * len(df.columns))
+    for field in df.schema.fields:
+        name = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            width = width + F.coalesce(F.octet_length(F.to_json(F.struct(name))), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width.cast("bigint"))).first()
+    return rows <= max_rows and (size or 0) <= BROADCAST_BYTE_LIMIT
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, *, small: bool | None = None) -> DataFrame:

@@ -28,14 +28,14 @@ def stream_task_status_latest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the status feed into a table of each task's latest status."""
     table, ckpt = _folders(spark, "task_status_latest")
     status_feed.run_latest_status(_events(spark, root), table, ckpt)
-    return status_feed.read_latest_status(spark, table)
+    return workspace.store(status_feed.read_latest_status(spark, table), f"{table}-current")
 
 
 def stream_status_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Stream the status feed into event counts per status and hour of event time; late events still count."""
     table, ckpt = _folders(spark, "status_counts_hourly")
     status_feed.run_hourly_counts(_events(spark, root), table, ckpt)
-    return status_feed.read_hourly_counts(spark, table)
+    return workspace.store(status_feed.read_hourly_counts(spark, table), f"{table}-current")
 
 
 def stream_cycle_times(spark: SparkSession, root: str) -> DataFrame:
@@ -76,5 +76,5 @@ def upsert_task_log(spark: SparkSession, root: str) -> DataFrame:
     rows = stream_table(spark, table_path(root, "task_log"), schemas.TASK_LOG)
     merged = task_merge.TaskTable(table)
     task_merge.run_merge(rows, merged, ckpt)
-    current = merged.current(spark)
+    current = merged.compact(spark, f"{table}-current")
     return current.select(*latest_task_rows(read_table(spark, root, "task_log")).columns)

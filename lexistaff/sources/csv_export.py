@@ -39,7 +39,7 @@ def export_csv(df: DataFrame, path: str, index: str = "index") -> int:
     returns the rows written, counted on the way."""
     written = Observation()
     counted = _export_frame(df, index).observe(written, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    counted.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return written.get.get("rows", 0)
 
 

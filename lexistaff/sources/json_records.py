@@ -46,7 +46,7 @@ def to_json_records(df: DataFrame, key: str = "index") -> DataFrame:
 
 def write_json_lines(records: DataFrame, path: str) -> None:
     """Write the ``json`` column as JSON-lines files, one object per line."""
-    records.select("json").write.mode("overwrite").text(path)
+    records.select("json").write.mode("errorifexists").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, key: str = "index", key_type: str = "bigint") -> DataFrame:

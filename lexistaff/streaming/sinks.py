@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 BATCH_COLUMN = "_batch"
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table, stored as one file or as a folder of files, read as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+# Input of one micro-batch: a backlog is worked off in steps of this size, each with its own commit.
+BATCH_BYTES = 64 * 2**30
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A Parquet table, stored as one file or as a folder of files, read as a stream
+    in micro-batches of about ``batch_bytes`` (at least one file each)."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # Streams take a single file only where the path is a pattern; this one matches the path itself.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexistaff import workspace
 from lexistaff.operators.audits import latest_task_rows
 from lexistaff.streaming.sinks import BatchLog, run_available
 
@@ -28,8 +29,8 @@ class TaskTable:
         return cur
 
     def compact(self, spark: SparkSession, snapshot_path: str) -> DataFrame:
-        self.current(spark).write.mode("overwrite").parquet(snapshot_path)
-        return spark.read.parquet(snapshot_path)
+        """Store the current table, one row per TASK_ID, at a new path."""
+        return workspace.store(self.current(spark), snapshot_path)
 
 
 def run_merge(task_rows: DataFrame, table: TaskTable, checkpoint: str) -> None:

@@ -44,8 +44,8 @@ def output_dir(spark: SparkSession, job: str) -> str:
 
 
 def store(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the stored table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, which must be new, and return the stored table."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

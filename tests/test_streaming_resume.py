@@ -6,13 +6,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexistaff import schemas
 from lexistaff.operators.audits import latest_task_rows
 from lexistaff.plans import matching as jobs
+from lexistaff.plans import streams
 from lexistaff.sources.tables import read_table
-from lexistaff.streaming import intake, task_merge
+from lexistaff.streaming import deadlines, intake, status_feed, task_merge
 from lexistaff.streaming.sinks import stream_table
 
 
@@ -63,3 +65,34 @@ def test_request_intake_resumes_in_any_arrival_order(spark, data_root):
     _same(got, expected.select(*intake.VERDICT_COLUMNS))
     intake.run_intake(stream_table(spark, src, schemas.TASK_REQUESTS), clients, sink, ckpt)
     _same(sink.current(spark).select(*intake.VERDICT_COLUMNS), expected.select(*intake.VERDICT_COLUMNS))
+
+
+def _feed_in_two_runs(spark, root, run):
+    """``run(events, checkpoint)`` over the later half of the feed, then over the earlier half, then once more."""
+    events = read_table(spark, root, "status_events")
+    middle = events.selectExpr("percentile(EVENT_ID, 0.5)").first()[0]
+    work = tempfile.mkdtemp(prefix="feed-")
+    events.where(F.col("EVENT_ID") > middle).write.parquet(f"{work}/src")
+    run(stream_table(spark, f"{work}/src", schemas.STATUS_EVENTS), f"{work}/ckpt")
+    events.where(F.col("EVENT_ID") <= middle).write.mode("append").parquet(f"{work}/src")
+    for _ in range(2):
+        run(stream_table(spark, f"{work}/src", schemas.STATUS_EVENTS, batch_bytes=1000), f"{work}/ckpt")
+
+
+@pytest.mark.parametrize("start, read, job", [
+    (status_feed.run_latest_status, status_feed.read_latest_status, streams.stream_task_status_latest),
+    (status_feed.run_hourly_counts, status_feed.read_hourly_counts, streams.stream_status_counts_hourly)])
+def test_feed_tables_resume(spark, small, start, read, job):
+    table = f"{tempfile.mkdtemp(prefix='feed-table-')}/table"
+    _feed_in_two_runs(spark, small, lambda events, checkpoint: start(events, table, checkpoint))
+    _same(read(spark, table), job(spark, small))
+
+
+def test_a_task_is_alerted_once(spark, small):
+    ends = deadlines.task_deadlines(read_table(spark, small, "task_log"))
+    watch = deadlines.OverdueWatch(tempfile.mkdtemp(prefix="overdue-"), ends)
+    _feed_in_two_runs(spark, small, watch.run)
+    overdue = watch.overdue()
+    _same(overdue, streams.stream_overdue_tasks(spark, small))
+    alerted = [r.TASK_ID for r in watch.alerts.read(spark).collect()]
+    assert len(alerted) == len(set(alerted)) and {r.TASK_ID for r in overdue.collect()} <= set(alerted)
