@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lexistaff.llm.components import saved
 
-BLOCK_WORDS = 64
+# About what a training sequence of 2,048 tokens holds, so that most documents are taken whole.
+BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
@@ -31,7 +32,7 @@ RUN_ITEMS = 10_000
 class Mix:
     """``documents``: ``row``, ``doc_id``, ``content`` (hash of the text), ``source``, ``size``, ``source_size``, ``target``.
     ``pieces``: what each document (``row``) has in the blocks of its source: ``source``, ``block``,
-    ``start`` (words of the document before it) and ``words``.
+    ``start`` (words of the document before it), ``words`` and the document's ``size``.
     ``items``: ``source``, ``block``, ``turn`` (its how-manieth pass, from 0), output ``shard`` and ``place``.
 
     Spark takes ``items`` for small, since they are generated: join them with the hint ``merge``."""
@@ -79,7 +80,8 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     """Plan the mix of all documents; reruns over the same rows agree.
 
     Sources in order of their names, null last, have the repeating ``weights`` and share the
-    number of all words; none gives more than ``most`` times its own. A null or blank text has
+    number of all words; none gives more than ``most`` times its own, and each that has words
+    gives a block at least. A null or blank text has
     no words and gives none. Repeated rows are documents of their own. The sources, not the
     documents, pass through the driver. Other columns are not read.
     """
@@ -90,7 +92,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     facts, first = [], 0
     for name, (size, rows) in sorted(totals.items(), key=lambda t: (t[0] is None, t[0] or "")):
         blocks = -(-size // block_words)
-        items = min(most * blocks, round(target[name] / size * blocks)) if size else 0
+        items = min(most * blocks, max(1, round(target[name] / size * blocks))) if size else 0
         values = dict(source=F.lit(name).cast("string"), source_size=F.lit(size).cast("long"), target=F.lit(target[name]), blocks=F.lit(blocks).cast("long"), items=F.lit(items).cast("long"), first=F.lit(first).cast("long"), groups=F.lit(-(-rows // GROUP_ROWS) * 16).cast("long"))
         facts.append(F.struct(*(v.alias(k) for k, v in values.items())))
         first += items
@@ -110,7 +112,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     blocks = F.sequence(F.floor(F.col("begin") / width), F.floor((F.col("end") - 1) / width))
     pieces = placed.where("size > 0").select("row", "source", "begin", "end", F.explode(blocks).alias("block")).select(
         "row", "source", "block", F.greatest(F.lit(0), F.col("block") * width - F.col("begin")).alias("start"),
-        (F.least("end", (F.col("block") + 1) * width) - F.greatest("begin", F.col("block") * width)).alias("words"),
+        (F.least("end", (F.col("block") + 1) * width) - F.greatest("begin", F.col("block") * width)).alias("words"), (F.col("end") - F.col("begin")).alias("size"),
     )
 
     runs = sources.where("items > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("items") - 1, F.lit(RUN_ITEMS).cast("long"))).alias("from"))
@@ -131,19 +133,39 @@ def taken_words(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The documents as the mix has them: one row per document and pass, with the text of the blocks taken.
+    """The documents as the mix has them: one row per document, pass and unbroken passage taken.
 
-    Where a pass takes all of a document its text is unchanged; else the taken stretches follow
-    one another. All columns stay. Rows of equal id, source and text count as one document here,
-    whose passes come for each of them.
+    Where a pass takes all of a document its text is unchanged. Else each run of adjacent
+    blocks gives a row of its own, so no text is joined across a gap. All columns stay. Rows of
+    equal id, source and text count as one document here, whose passes come for each of them.
     """
     mix = mix_sources(docs, doc_id, text, source, **options)
+    taken = _passages(mix).join(mix.documents.select("row", F.col("doc_id").alias("_id"), F.col("content").alias("_content")), "row")
+    taken = taken.groupBy("_id", "_content", "_size").agg(F.flatten(F.collect_list("_passages")).alias("_passages"))
+    joined = docs.join(taken, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_content")))
+    return joined.withColumn(text, F.explode(_passage_texts(F.col(text)))).select(*docs.columns)
+
+
+def _passages(mix: Mix) -> DataFrame:
+    """What the mix takes of each document: ``row``, ``_size`` and ``_passages``, each from word ``start`` to before ``end``."""
     items = mix.items.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "turn")
     spans = mix.pieces.join(items.hint("merge"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
-    spans = spans.groupBy("row", "turn").agg(F.sum("words").alias("words"), F.array_sort(F.collect_list(F.struct("start", "words"))).alias("spans"))
-    taken = spans.join(mix.documents.select("row", F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "size"), "row")
-    taken = taken.groupBy("_id", "_content").agg(F.collect_list(F.struct("turn", (F.col("words") == F.col("size")).alias("whole"), "spans")).alias("_passes"))
-    joined = docs.join(taken, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_content"))).withColumn("_pass", F.explode("_passes"))
+    spans = spans.groupBy("row").agg(F.max("size").alias("_size"), F.array_sort(F.collect_list(F.struct("turn", "start", "words"))).alias("_spans"))
+
+    def adjoin(a: Column, b: Column) -> Column:
+        return F.coalesce((a["turn"] == b["turn"]) & (a["start"] + a["words"] == b["start"]), F.lit(False))
+
+    first = F.filter("_spans", lambda span, i: ~adjoin(F.get("_spans", i - 1), span))
+    last = F.filter("_spans", lambda span, i: ~adjoin(span, F.get("_spans", i + 1)))
+    passages = F.zip_with(first, last, lambda a, b: F.struct(a["start"].alias("start"), (b["start"] + b["words"]).alias("end")))
+    return spans.select("row", "_size", passages.alias("_passages"))
+
+
+def _passage_texts(text: Column) -> Column:
+    """The text of each passage; words keep the white space before them."""
+    whole = lambda p: p["end"] - p["start"] == F.col("_size")
     words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("_pass.spans", lambda s: F.slice(words, s["start"].cast("int") + 1, s["words"].cast("int")))), "")
-    return joined.withColumn(text, F.when(F.col("_pass.whole"), F.col(text)).otherwise(cut)).select(*docs.columns)
+    cut = lambda w, p: F.array_join(F.slice(w, p["start"].cast("int") + 1, (p["end"] - p["start"]).cast("int")), "")
+    # The array around the words has them found once, not for every passage.
+    texts = F.transform(F.array(words), lambda w: F.transform("_passages", lambda p: F.when(whole(p), text).otherwise(cut(w, p))))[0]
+    return F.when(F.forall("_passages", whole), F.transform("_passages", lambda p: text)).otherwise(texts)

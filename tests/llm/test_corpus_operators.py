@@ -125,6 +125,21 @@ def test_source_mix_reaches_its_targets(spark):
     assert words == again
 
 
+def test_mixed_texts_are_unbroken_passages(spark):
+    sizes = [2_000, 700, 90, 1, 400, 3_000, 150]
+    texts = [" ".join(f"d{i}w{j}" for j in range(size)) for i, size in enumerate(sizes)]
+    docs = _documents(spark, texts, source=["a", "a", "b", "c", "c", "c", None])
+    rows = mixing.mixed_documents(docs, block_words=64).collect()
+    taken = {}
+    for r in rows:
+        words = [int(w.split("w")[1]) for w in r.text.split()]
+        assert words == list(range(words[0], words[0] + len(words)))
+        taken[r.source] = taken.get(r.source, 0) + len(words)
+    plan = mixing.mix_sources(docs, block_words=64)
+    assert taken == {r.source: r.taken for r in mixing.taken_words(plan).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
+    assert all(abs(taken[r.source] - r.target) <= 64 + 0.01 * r.target for r in plan.documents.select("source", "target").distinct().collect())
+
+
 def test_permutation_is_one(spark):
     for size in (1, 2, 3, 7, 1000):
         got = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size).cast("long"), F.lit("x")).alias("at")).collect()
