@@ -2,8 +2,8 @@
 
 A text is a normalised TF-IDF vector of hashed letter trigrams. Each language is
 clustered into a few centroids, so that its registers (prose, tables, capitals)
-need not share one. The language of the centroid with the highest cosine wins; a
-text too far from every centroid is rejected.
+need not share one. The language of the centroid with the highest cosine wins. A text too
+far from every centroid is rejected, if it is long enough for its cosine to tell.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ BUCKETS = 4096
 CENTROIDS = 4
 # The model is fitted on about this many labelled texts of each language.
 SAMPLE_PER_LANGUAGE = 1_000
-# A text whose best cosine is below this is too far from all known languages.
-LEAST_COSINE = 0.04
+# The cosine of a text with fewer trigrams says more about its length than its language.
+LEAST_TRIGRAMS = 160
+# A text is too far from all known languages below this share of the cosine that
+# all but a hundredth of the labelled texts reach in every language.
+LEAST_SHARE = 0.25
 UNKNOWN = "und"
 
 # A-Z count as a-z, and every other ASCII character as a space.
@@ -37,6 +40,7 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray  # one row each, of length 1
     idf: np.ndarray
+    least_cosine: float = 0.0  # of a text in a known language
 
 
 def trigram_counts(column: pa.Array):
@@ -95,11 +99,16 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", *, doc_id
     idf = np.log((1 + total) / (1 + found)).astype(np.float32) + np.float32(0.1)
 
     def cluster(table: pa.Table) -> pa.Table:
-        centres = _clustered(_weighted(_matrix(table), idf), centroids).astype("<f4")
-        return pa.table({"lang": [table.column("lang")[0].as_py()] * len(centres), "centre": pa.array([c.tobytes() for c in centres], pa.binary())})
+        counts = _matrix(table)
+        vectors = _weighted(counts, idf)
+        centres = _clustered(vectors, centroids).astype("<f4")
+        cosine = (vectors[counts.sum(1) >= LEAST_TRIGRAMS] @ centres.T).max(1)
+        usual = float(np.quantile(cosine, 0.01)) if len(cosine) else None
+        return pa.table({"lang": [table.column("lang")[0].as_py()] * len(centres), "centre": pa.array([c.tobytes() for c in centres], pa.binary()), "usual": pa.array([usual] * len(centres), pa.float64())})
 
-    rows = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centre binary").collect())
-    return LanguageModel([r["lang"] for r in rows], np.array([np.frombuffer(r["centre"], "<f4") for r in rows]).reshape(-1, BUCKETS), idf)
+    rows = sorted(sample.groupBy("lang").applyInArrow(cluster, "lang string, centre binary, usual double").collect(), key=lambda r: (r["lang"], r["centre"]))
+    least = LEAST_SHARE * min((r["usual"] for r in rows if r["usual"] is not None), default=0.0)
+    return LanguageModel([r["lang"] for r in rows], np.array([np.frombuffer(r["centre"], "<f4") for r in rows]).reshape(-1, BUCKETS), idf, least)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -120,23 +129,25 @@ def _clustered(vectors: np.ndarray, k: int) -> np.ndarray:
     return centres
 
 
-def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text", *, least_cosine: float = LEAST_COSINE, keep: bool = False) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text", *, least_cosine: float | None = None, keep: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``.
 
     A null text and one without a letter give ``und``, score 0 and rejected; so does
-    every text if the model knows no language. A rejected text with letters still names
-    its nearest language. Repeated rows stay. With ``keep`` all columns of ``docs`` stay,
+    every text if the model knows no language. Other texts are rejected if they have
+    ``LEAST_TRIGRAMS`` and a score below ``least_cosine``, by default the model's; they still
+    name their nearest language. Repeated rows stay. With ``keep`` all columns of ``docs`` stay,
     and those of its columns that have one of the three new names are replaced.
     """
     new = ("lang_pred", "score", "rejected")
     own = docs.drop(*new) if keep else docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     column = text if keep else "text"
+    least = model.least_cosine if least_cosine is None else least_cosine
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.centroids, model.idf))
 
     def name(batches):
         known, centroids, idf = shared.value
         for batch in runs.small_batches(batches, column, 4 << 20):
-            languages, scores = [], []
+            languages, scores, rejected = [], [], []
             for counts, letters in trigram_counts(batch.column(column)):
                 if len(known) == 0:
                     letters = np.zeros(len(counts), bool)
@@ -146,9 +157,10 @@ def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text
                     best, score = cosine.argmax(1), np.where(letters, np.clip(cosine.max(1), 0, 1), 0).astype(float)
                 languages += [known[i] if has else UNKNOWN for i, has in zip(best, letters)]
                 scores.append(score)
+                rejected.append(~letters | (counts.sum(1) >= LEAST_TRIGRAMS) & (score < least))
             kept = [batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(languages, pa.string()), pa.array(np.concatenate(scores))], [*names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(languages, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(rejected))], [*names, *new])
 
     names = own.columns if keep else ["doc_id"]
-    schema = own.select(*(F.col(f"`{n}`") for n in names)).schema.add("lang_pred", "string").add("score", "double")
-    return own.mapInArrow(name, schema).withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_cosine))
+    schema = own.select(*(F.col(f"`{n}`") for n in names)).schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    return own.mapInArrow(name, schema)

@@ -180,6 +180,14 @@ def test_language_of_held_out_documents(spark, medium):
     assert all(r.lang_pred == "und" and r.rejected for r in odd)
 
 
+def test_only_long_texts_are_rejected_by_distance(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    short = ["A.", "Re.", "Éaux.", "In. The.", "Qx zj."]
+    unknown = ["Съешь же ещё этих мягких французских булок да выпей чаю. " * 5, "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏" * 5]
+    found = sorted(language.identify(_documents(spark, short + unknown), language.train(docs)).collect())
+    assert [r.rejected for r in found] == [False] * len(short) + [True] * len(unknown)
+
+
 def _vectors(spark):
     pick = np.random.default_rng(2)
     x = pick.standard_normal((1500, 16))
