@@ -1,7 +1,8 @@
-"""Connected components of links that no single machine could hold."""
+"""Stored rows with keys of their own, and connected components of links that no single machine could hold."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from lexistaff.workspace import output_dir
@@ -16,6 +17,22 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame, key: str, job: str) -> DataFrame:
+    """``df`` with a column ``key`` (long) that no two rows share and that every read repeats.
+
+    Rows read straight from Parquet files are known by file and position, which copies
+    nothing; all others are stored first."""
+    if df._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation" or "_metadata" in df.columns:
+        return saved(df.withColumn(key, F.monotonically_increasing_id()), job)
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    except AnalysisException:  # a source other than Parquet files
+        return saved(df.withColumn(key, F.monotonically_increasing_id()), job)
+    # One row per file, numbered from 0 in a single task.
+    files = saved(placed.select("_file").distinct().coalesce(1).withColumn("_number", F.monotonically_increasing_id()), job)
+    return placed.join(F.broadcast(files), "_file").select(*(F.col(f"`{c}`") for c in df.columns), (F.shiftleft("_number", 40) + F.col("_index")).alias(key))
+
+
 def _state(links: DataFrame):
     return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
