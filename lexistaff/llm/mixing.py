@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from lexistaff.llm.components import saved
+from lexistaff.llm.components import keyed, saved
 
 # About what a training sequence of 2,048 tokens holds, so that most documents are taken whole.
 BLOCK_WORDS = 1024
@@ -75,7 +75,7 @@ def permuted(index: Column, size: Column, *seed: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(32)), once(index), lambda x, _: F.when(x < size, x).otherwise(once(x)))
 
 
-def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", *, weights: tuple[int, ...] = WEIGHTS,
+def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", *, row: str | None = None, weights: tuple[int, ...] = WEIGHTS,
                 most: int = MOST_PASSES, block_words: int = BLOCK_WORDS) -> Mix:
     """Plan the mix of all documents; reruns over the same rows agree.
 
@@ -83,10 +83,11 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     number of all words; none gives more than ``most`` times its own, and each that has words
     gives a block at least. A null or blank text has
     no words and gives none. Repeated rows are documents of their own. The sources, not the
-    documents, pass through the driver. Other columns are not read.
+    documents, pass through the driver. ``row`` names a column with a key of each stored row
+    (``components.keyed``); without it rows get one. Other columns are not read.
     """
-    read = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64(text).alias("content"))
-    read = saved(read.withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
+    read = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64(text).alias("content"), (F.col(row) if row else F.monotonically_increasing_id()).alias("row"))
+    read = saved(read, "mix-sizes")
     totals = {r["source"]: (r["size"], r["rows"]) for r in read.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()}
     target = targets({s: size for s, (size, _) in totals.items()}, weights, most)
     facts, first = [], 0
@@ -136,18 +137,16 @@ def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """The documents as the mix has them: one row per document, pass and unbroken passage taken.
 
     Where a pass takes all of a document its text is unchanged. Else each run of adjacent
-    blocks gives a row of its own, so no text is joined across a gap. All columns stay. Rows of
-    equal id, source and text count as one document here, whose passes come for each of them.
+    blocks gives a row of its own, so no text is joined across a gap. All columns stay.
+    Repeated rows are documents of their own.
     """
-    mix = mix_sources(docs, doc_id, text, source, **options)
-    taken = _passages(mix).join(mix.documents.select("row", F.col("doc_id").alias("_id"), F.col("content").alias("_content")), "row")
-    taken = taken.groupBy("_id", "_content", "_size").agg(F.flatten(F.collect_list("_passages")).alias("_passages"))
-    joined = docs.join(taken, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_content")))
+    rows = keyed(docs, "_row", "mix-rows")
+    joined = rows.join(_passages(mix_sources(rows, doc_id, text, source, row="_row", **options)), "_row")
     return joined.withColumn(text, F.explode(_passage_texts(F.col(text)))).select(*docs.columns)
 
 
 def _passages(mix: Mix) -> DataFrame:
-    """What the mix takes of each document: ``row``, ``_size`` and ``_passages``, each from word ``start`` to before ``end``."""
+    """What the mix takes of each document: ``_row``, ``_size`` and ``_passages``, each from word ``start`` to before ``end``."""
     items = mix.items.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "turn")
     spans = mix.pieces.join(items.hint("merge"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
     spans = spans.groupBy("row").agg(F.max("size").alias("_size"), F.array_sort(F.collect_list(F.struct("turn", "start", "words"))).alias("_spans"))
@@ -158,7 +157,7 @@ def _passages(mix: Mix) -> DataFrame:
     first = F.filter("_spans", lambda span, i: ~adjoin(F.get("_spans", i - 1), span))
     last = F.filter("_spans", lambda span, i: ~adjoin(span, F.get("_spans", i + 1)))
     passages = F.zip_with(first, last, lambda a, b: F.struct(a["start"].alias("start"), (b["start"] + b["words"]).alias("end")))
-    return spans.select("row", "_size", passages.alias("_passages"))
+    return spans.select(F.col("row").alias("_row"), "_size", passages.alias("_passages"))
 
 
 def _passage_texts(text: Column) -> Column:

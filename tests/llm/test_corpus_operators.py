@@ -140,6 +140,12 @@ def test_mixed_texts_are_unbroken_passages(spark):
     assert all(abs(taken[r.source] - r.target) <= 64 + 0.01 * r.target for r in plan.documents.select("source", "target").distinct().collect())
 
 
+def test_repeated_rows_are_mixed_as_documents_of_their_own(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", "x")] * 6 + [(2, "f g h i " * 40, "y")], "doc_id long, text string, source string")
+    rows = mixing.mixed_documents(docs, block_words=5).where("doc_id = 1").collect()
+    assert len(rows) == 18 and {r.text for r in rows} == {"a b c d e"}
+
+
 def test_permutation_is_one(spark):
     for size in (1, 2, 3, 7, 1000):
         got = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size).cast("long"), F.lit("x")).alias("at")).collect()
