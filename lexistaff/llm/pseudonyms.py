@@ -5,8 +5,9 @@ valid card number, a date a date. Equal values get equal pseudonyms in every doc
 so they stay linked, and different values of one format never meet. Numbers that fail
 their check (Luhn digit, ISO 7064, octet or calendar ranges) are no personal data and stay.
 
-Handled are card numbers, IBANs, US social security numbers, international phone
-numbers, IPv4 addresses, dates (``2024-12-31``, ``31.12.2024``, ``31/12/2024``; 1900 to
+Handled are card numbers, IBANs (also in groups of four), US social security numbers,
+phone numbers (international, North American, and national ones with a leading 0 whose
+area code stands apart; a bare run of digits may be any number and stays), IPv4 addresses, dates (``2024-12-31``, ``31.12.2024``, ``31/12/2024``; 1900 to
 2079), the local part of e-mail addresses, and credentials (``password=...``, access keys).
 """
 
@@ -18,9 +19,38 @@ ROUNDS = 10
 _VALUES = "_personal_values"
 
 _CARD = r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|3\d{3}[ -]\d{6}[ -]\d{5}"
-_IBAN = r"[A-Z]{2}\d{2}[A-Z0-9]{11,30}"
+# Countries by the length of their IBANs, which tells where one in groups of four ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_GROUPED_IBAN = "|".join(
+    rf"(?:{countries})\d{{2}}(?: [A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" [A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, countries in _IBAN_COUNTRIES.items()
+)
+_IBAN = rf"[A-Z]{{2}}\d{{2}}[A-Z0-9]{{11,30}}|{_GROUPED_IBAN}"
 _SSN = r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"
 _PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
+# Three numbers with only spaces between them are a phone number if no other number is next to them.
+_AMERICAN = r"(?:1[ .-])?(?:\([2-9]\d{2}\) ?\d{3}[ .-]\d{4}|[2-9]\d{2}-\d{3}-\d{4}|[2-9]\d{2}\.\d{3}\.\d{4}|(?<!\d )[2-9]\d{2} [2-9]\d{2} \d{4}(?! \d))"
+_AREA = r"(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}[ /-])"
+_TRUNK = rf"{_AREA}(?:\d{{5,8}}|\d{{3,4}}[ -]\d{{3,4}}|\d{{3}}[ -]\d{{2}}[ -]\d{{2}})|0[1-9](?:[ .-]\d{{2}}){{4}}"
+_NATIONAL = rf"(?<!\d[.-])(?:{_AMERICAN}|{_TRUNK})(?![.-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 _DATE = r"(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d"
@@ -28,7 +58,7 @@ _EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 _SECRET = r"""(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?(?=[A-Za-z_/+-]*\d)[A-Za-z0-9_/+-]{8,}"""
 _ACCESS_KEY = r"(?:AKIA|ASIA)[A-Z0-9]{16}"
 _EDGE = r"(?![\p{L}\p{N}_])"
-PERSONAL = rf"(?<![\p{{L}}\p{{N}}_])(?:(?:{_CARD}|{_EMAIL}|{_SECRET}|{_ACCESS_KEY}|{_IBAN}|{_SSN}|{_IPV4}|{_DATE}){_EDGE}|{_PHONE}(?!\d))"
+PERSONAL = rf"(?<![\p{{L}}\p{{N}}_])(?:(?:{_CARD}|{_EMAIL}|{_SECRET}|{_ACCESS_KEY}|{_IBAN}|{_SSN}|{_IPV4}|{_DATE}|{_NATIONAL}){_EDGE}|{_PHONE}(?!\d))"
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", *, replaced: str | None = None) -> DataFrame:
@@ -58,6 +88,7 @@ def _is(value: Column, pattern: str) -> Column:
 
 def _pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
+    compact = F.replace(value, F.lit(" "), F.lit(""))
     head = F.regexp_extract(value, r"(?s)^(.*[=:]\s*[\"']?)", 1)
     country = F.regexp_extract(value, r"^(\+\d{1,3}[ .-]|\+\d)", 1)
     return (
@@ -70,7 +101,8 @@ def _pseudonym(value: Column, key: str) -> Column:
         .when(_is(value, _IPV4), _address(value, key))
         .when(_is(value, _DATE), F.coalesce(_date(value, "yyyy-MM-dd", key), _date(value, "dd.MM.yyyy", key), _date(value, "dd/MM/yyyy", key), value))
         .when(_is(value, _CARD), F.when(F.call_function("luhn_check", digits) & digits.rlike("^(?:[3-6]|2[2-7])"), _card(value, digits, key)).otherwise(value))
-        .when(_is(value, _IBAN), F.when(_rest_97(F.concat(_after(value, F.lit("1234")), F.substring(value, 1, 4))) == 1, _iban(value, key)).otherwise(value))
+        .when(_is(value, _IBAN), F.when(_rest_97(F.concat(_after(compact, F.lit("1234")), F.substring(compact, 1, 4))) == 1, _spaced(value, _iban(compact, key))).otherwise(value))
+        .when(_is(value, _NATIONAL), _spaced(value, _national_phone(digits, key)))
         .otherwise(value)
     )
 
@@ -146,9 +178,20 @@ def _card(value: Column, digits: Column, key: str) -> Column:
     """The first digit, the card's network, stays; the last is the new check digit."""
     inner = F.concat(F.substring(digits, 1, 1), _permuted(F.substr(digits, F.lit(2), F.length(digits) - 2), key))
     checked = F.transform(F.array(inner), lambda body: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))), lambda number: F.call_function("luhn_check", number))[0])[0]
+    return _spaced(value, checked)
+
+
+def _national_phone(digits: Column, key: str) -> Column:
+    """The trunk or country prefix and the first digit of the area code stay."""
+    head = F.when(digits.startswith("0"), 2).otherwise(F.length(digits) - 9)
+    return F.concat(F.substr(digits, F.lit(1), head), _permuted(F.substr(digits, head + 1), key))
+
+
+def _spaced(value: Column, characters: Column) -> Column:
+    """``characters`` in the places of the digits and capitals of ``value``, whose separators stay."""
     return F.aggregate(
-        F.split(value, ""), F.struct(F.lit("").alias("done"), checked.alias("left")),
-        lambda s, c: F.when(c.rlike("[0-9]"), F.struct(F.concat(s["done"], F.substring(s["left"], 1, 1)).alias("done"), F.substr(s["left"], F.lit(2)).alias("left"))).otherwise(
+        F.split(value, ""), F.struct(F.lit("").alias("done"), characters.alias("left")),
+        lambda s, c: F.when(c.rlike("[0-9A-Z]"), F.struct(F.concat(s["done"], F.substring(s["left"], 1, 1)).alias("done"), F.substr(s["left"], F.lit(2)).alias("left"))).otherwise(
             F.struct(F.concat(s["done"], c).alias("done"), s["left"].alias("left"))),
         lambda s: s["done"],
     )

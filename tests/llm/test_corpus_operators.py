@@ -101,6 +101,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert iban != texts[2] and int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def test_printed_ibans_and_national_phones_are_replaced(spark):
+    ibans = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947"]
+    phones = ["(555) 555-0100", "555-555-0100", "1-555-555-0100", "555.555.0100", "555 555 0100", "030 12345678", "(030) 123456", "0171/2345678", "020 7946 0958", "01 23 45 67 89", "044 668 18 00"]
+    stay = ["DE89 3704 0044 0532 0130 01", "rows 250 300 1000 400", "0.12 345 678", "ISBN 0-306-40615-2", "2024 100 200", "0306406152"]
+    texts = [f"Pay {v} BANK 2024 now" for v in ibans] + [f"Call {v}, or mail." for v in phones] + stay
+    out = {r.doc_id: r for r in pseudonyms.pseudonymize(_documents(spark, texts), "key", replaced="n").collect()}
+    shape = lambda t: re.sub("[0-9]", "0", t)
+    for i, text in enumerate(texts[: len(ibans) + len(phones)]):
+        assert out[i].n == 1 and out[i].text != text and shape(out[i].text) == shape(text), text
+    assert out[0].text.replace(" ", "") == out[1].text.replace(" ", "")
+    assert [out[i].text for i in range(len(texts) - len(stay), len(texts))] == stay
+
+
 def test_address_pseudonyms_never_meet(spark):
     rows = spark.range(3000).select(F.concat(F.lit("10.0."), F.floor(F.col("id") / 250).cast("int"), F.lit("."), (F.col("id") % 250).cast("int")).alias("text"))
     assert pseudonyms.pseudonymize(rows, "key").distinct().count() == 3000
