@@ -68,8 +68,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, vec_id: str = "vec_id"
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = saved(rows.where(F.size("vector") == most["width"]), "curve-vectors")
     placed = number_rows(rows.mapInArrow(_places(rows, most["width"], curves), "curve int, place long, vec_id long"), [F.col("curve"), F.col("place"), F.col("vec_id")])
-    placed = saved(placed.select("curve", "vec_id", F.floor((F.col("row_position") - F.col("curve") * most["count"]) / block_vectors).alias("block")), "curve-blocks")
-    last = (most["count"] - 1) // block_vectors
+    # A last block of k vectors or fewer joins the one before it, so that every block holds k others for each of its own.
+    block_vectors = max(block_vectors, k + 1)
+    last = max(0, (most["count"] - k - 1) // block_vectors)
+    block = F.floor((F.col("row_position") - F.col("curve") * most["count"]) / block_vectors)
+    placed = saved(placed.select("curve", "vec_id", F.least(block, F.lit(last).cast("long")).alias("block")), "curve-blocks")
     used, reach = _reach(rows, placed, k, recall, curves, last)
 
     near = placed.where(F.col("curve") < used)

@@ -242,6 +242,14 @@ def test_nearest_vectors_reach_the_wanted_recall(spark):
     assert hits >= 0.9 * len(rows)
 
 
+def test_a_short_last_block_yields_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(curve_neighbours, "_reach", lambda *_: (1, 0))
+    x = np.random.default_rng(4).standard_normal((2 * 64 + 5, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    counts = curve_neighbours.nearest_vectors(table, F.lit(True), block_vectors=64).groupBy("query_id").count().collect()
+    assert len(counts) == len(x) and all(r["count"] == 10 for r in counts)
+
+
 def test_checksum_of_ids_is_that_of_their_bytes(spark):
     row = packing.tokenized_pieces(_documents(spark, ["a b"]), TOKENIZER).select("ids", F.crc32("ids").alias("crc")).first()
     assert row.crc == zlib.crc32(bytes(row.ids))
