@@ -189,6 +189,19 @@ def test_licenses_are_found_in_any_spelling(spark):
     assert [(r.license, r.notices) for r in rows] == [("MIT", []), (None, ["MIT"]), (None, []), (None, []), (None, [])]
 
 
+def test_entire_licenses_are_found_under_any_title(spark):
+    mit, bsd = license_texts.LICENSE_TEXTS["MIT"], license_texts.LICENSE_TEXTS["BSD-2-Clause"]
+    texts = [mit.split("\n\n", 1)[1], "The " + mit.replace("License\n", "License (MIT)\n", 1), "BSD 2-Clause License\n\n" + re.sub(r"(?m)^\d\.", "*", bsd), "MIT License"]
+    want = ["MIT", "MIT", "BSD-2-Clause", None]
+    for name, file in {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}.items():
+        path = f"/usr/share/common-licenses/{file}"
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as text:
+                texts.append(text.read())
+            want.append(name)
+    assert [r.license for r in sorted(license_scan.scan_licenses(_documents(spark, texts)).collect(), key=lambda r: r.doc_id)] == want
+
+
 def test_language_of_held_out_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
