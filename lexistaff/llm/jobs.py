@@ -11,8 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexistaff.llm import curve_neighbours, graph_dedup, language, license_scan, mixing, packing, pseudonyms, shingle_join, token_counts, url_filter
+from lexistaff.llm import curve_neighbours, graph_dedup, language, license_scan, mixing, packing, pseudonyms, shingle_join, token_counts, url_filter, warc
 from lexistaff.llm.components import saved
+from lexistaff.workspace import output_dir
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 PSEUDONYM_KEY = "spark.lexistaff.pseudonymKey"
@@ -85,3 +86,16 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return curve_neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every page in web archives, equal ones once, and list what the archives hold.
+
+    Digests of pages stored in full are taken from the payloads read back; revisits state theirs."""
+    path = output_dir(spark, "page-archives")
+    warc.write_archives(warc.page_records(_table(spark, folder, "pages")), path)
+    stored = warc.read_archives(spark, path).where(F.col("record_type") == "response")
+    revisits = warc.read_archives(spark, path, payloads=False).where(F.col("record_type") == "revisit")
+    full = stored.withColumn("payload_digest", F.sha1("payload")).withColumn("payload_length", F.length("payload").cast("long"))
+    return full.union(revisits).select(
+        warc.page_of("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type", warc.page_of("refers_to").alias("refers_to"))
