@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexistaff.llm import curve_neighbours, graph_dedup, language, license_scan, mixing, packing, pseudonyms, shingle_join, token_counts, url_filter, warc
+from lexistaff.llm import curve_neighbours, graph_dedup, language, license_scan, mixing, packing, phrases, pseudonyms, shingle_join, token_counts, url_filter, warc
 from lexistaff.llm.components import saved
 from lexistaff.workspace import output_dir
 
@@ -99,3 +99,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     full = stored.withColumn("payload_digest", F.sha1("payload")).withColumn("payload_length", F.length("payload").cast("long"))
     return full.union(revisits).select(
         warc.page_of("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type", warc.page_of("refers_to").alias("refers_to"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that are most typical of each language's documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))

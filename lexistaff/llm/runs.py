@@ -96,11 +96,11 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE_V
     return mix(out)
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins, and for each row the number of words before it."""
+def word_starts(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins, and for each row the number of words before it; ``apart`` marks the bytes between words."""
     if len(data) == 0:
         return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~WHITE_SPACE[data]
+    inside = ~apart[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
