@@ -23,6 +23,8 @@ from pyspark.sql.datasource import (
     StringEndsWith, StringStartsWith, WriterCommitMessage,
 )
 
+from lexistaff.llm.components import saved
+
 # Columns with the header that each holds; all are strings.
 _HEADERS = {
     "record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
@@ -69,6 +71,7 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     pages = pages.select(F.col(page_id).cast("long").alias("id"), F.col(url).cast("string").alias("target_uri"), payload.alias("payload"))
     pages = pages.withColumn("payload_digest", F.sha1("payload")).withColumn("payload_length", F.length("payload").cast("long"))
     repeated = pages.where(F.col("payload_length") >= least_bytes).groupBy("payload_digest").agg(F.max("id").alias("full"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    repeated = saved(repeated, "repeated-pages")  # few as a rule: known to be small, they need no shuffle of the pages
     revisits = F.coalesce(F.col("id") != F.col("full"), F.col("full").isNotNull())
     return pages.join(repeated, "payload_digest", "left").select(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"), _record_id("id").alias("record_id"), "target_uri", F.lit(date).alias("date"),
