@@ -28,7 +28,8 @@ MAX_WORDS = 3
 WORDS_PER_PASS = 16_000_000
 PHRASES_PER_TRIE = 1_000_000
 RANGE_ENTRIES = 1_000_000
-_WINDOWS = 1 << 21
+_WINDOWS = 1 << 19
+_TEXT_BYTES = 2 << 20
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b"\n\x0b\x0c\r.,;:!?"]] = True
@@ -71,7 +72,7 @@ def _positions(batch: pa.RecordBatch):
     salts = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in langs.dictionary.to_pylist()], np.uint64)
     number = np.repeat(langs.indices.to_numpy(), np.diff(before))
     keys = runs.mix(runs.hash_runs(data, starts, _VALUES) ^ salts[number]) if len(starts) else np.zeros(0, np.uint64)
-    ends = np.cumsum(_ENDS[data], dtype=np.int64)[starts]
+    ends = np.cumsum(_ENDS[data], dtype=np.int32)[starts]
     goes_on = np.zeros(len(starts), bool)
     goes_on[1:] = ends[1:] == ends[:-1]
     goes_on[before[:-1][before[:-1] < len(starts)]] = False
@@ -79,7 +80,7 @@ def _positions(batch: pa.RecordBatch):
 
 
 def _word_counts(batches):
-    for batch in runs.small_batches(batches, "text"):
+    for batch in runs.small_batches(batches, "text", _TEXT_BYTES):
         data, starts, keys, _, number, langs = _positions(batch)
         key, first, n = np.unique(keys, return_index=True, return_counts=True)
         begin = starts[first]
@@ -96,7 +97,7 @@ def _word_counts(batches):
 
 def _keys(batches):
     """Word keys in order; 0 ends a run of words. Their lowest bit is set, which no number's place uses."""
-    for batch in runs.small_batches(batches, "text"):
+    for batch in runs.small_batches(batches, "text", _TEXT_BYTES):
         _, _, keys, goes_on, _, _ = _positions(batch)
         yield pa.RecordBatch.from_arrays([pa.array([np.insert(keys | _MARK, np.flatnonzero(~goes_on), np.uint64(0)).tobytes()], pa.binary())], ["words"])
 
@@ -151,6 +152,7 @@ def _windows(batches):
                         phrase[:, i] = part[at + i]
                         key += phrase[:, i] * _FACTORS[i]
                     yield runs.mix(key), phrase
+            runs.release_memory()
 
 
 def _counted_phrases(texts: DataFrame, least: int, phrases_per_trie: int, n_words: int) -> DataFrame:
