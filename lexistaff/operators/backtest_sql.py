@@ -4,14 +4,17 @@ from lexistaff.operators.cleaning import CLEANED_TASKS_SQL
 from lexistaff.operators.history_features import HISTORY_FEATURES_SQL_CTE
 from lexistaff.operators.matching_sql import AVAILABILITY_SQL, DIMENSIONS_SQL, checks_sql
 
-BACKTEST_SQL = f"""
-WITH {CLEANED_TASKS_SQL},
+# Needs ``cleaned``; ``ranked`` holds each replayed task's candidates in order.
+FIRST_CHOICES_SQL_CTE = f"""
 stats AS (SELECT TRANSLATOR, avg(QUALITY_EVALUATION) AS mean_quality, avg(ON_TIME) AS on_time_share
           FROM cleaned WHERE TRANSLATOR IS NOT NULL AND "CLOSE" < TIMESTAMP '2026-01-01' GROUP BY 1),
 req AS (SELECT "index" AS REQUEST_ID, MANUFACTURER, SOURCE_LANG, TARGET_LANG, "START", "END", "HOURS",
                TRANSLATOR AS actual
         FROM cleaned WHERE "START" >= TIMESTAMP '2026-01-01' AND TRANSLATOR IS NOT NULL),
-{DIMENSIONS_SQL}, {AVAILABILITY_SQL} {checks_sql()},
+{DIMENSIONS_SQL}, {AVAILABILITY_SQL} {checks_sql()}"""
+
+BACKTEST_SQL = f"""
+WITH {CLEANED_TASKS_SQL}, {FIRST_CHOICES_SQL_CTE},
 per AS (SELECT k.REQUEST_ID, count(*) AS recs, min(CASE WHEN k.NAME = r.actual THEN k.rank END) AS hit
         FROM ranked k JOIN req r USING (REQUEST_ID) WHERE k.rank <= 3 GROUP BY 1)
 SELECT DATE '2026-01-01' AS cutoff, count(*) AS replayed, count(per.recs) AS covered,

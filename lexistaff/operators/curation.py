@@ -22,13 +22,13 @@ def correct_names(rows: DataFrame, column: str, variants: DataFrame) -> DataFram
     return joined.select(*[F.coalesce("_right", c).alias(c) if c == column else c for c in rows.columns])
 
 
-def curated_tasks(task_log: DataFrame, schedules: DataFrame, clients: DataFrame) -> DataFrame:
-    """The latest version of each task, if it is valid, with corrected names.
+def curated_tasks(task_log: DataFrame, schedules: DataFrame, clients: DataFrame, *, keep=()) -> DataFrame:
+    """The latest version of each task, if it is valid, with corrected names and the raw columns ``keep``.
 
     An invalid latest version removes the task: an older one never takes its
     place. Variants are sought among the names alone, so the rows themselves
     only meet two small lists of corrections."""
-    valid = cleaned_tasks(latest_task_versions(task_log)).select(*CURATED_COLUMNS)
+    valid = cleaned_tasks(latest_task_versions(task_log)).select(*CURATED_COLUMNS, *keep)
     named = correct_names(valid, "TRANSLATOR", name_variants(task_log, "TRANSLATOR", schedules, "NAME"))
     return correct_names(named, "MANUFACTURER", name_variants(task_log, "MANUFACTURER", clients, "CLIENT_NAME"))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexistaff.functions.time import nan_to_null
 from lexistaff.operators.rates import language_pair, rate_matrix
+from lexistaff.operators.scan import last_known
 
 RATE_KEY = ("TRANSLATOR", "SOURCE_LANG", "TARGET_LANG")
 
@@ -36,3 +38,15 @@ def current_rate_maps(history: DataFrame) -> DataFrame:
         F.min("HOURLY_RATE").alias("HOURLY_RATE"))
     entries = F.array_sort(F.collect_list(F.struct("PAIR", "HOURLY_RATE")))
     return current.groupBy("TRANSLATOR").agg(F.map_from_entries(entries).alias("RATES"))
+
+
+def at_rate_of_day(tasks: DataFrame, history: DataFrame, *, num_partitions: int | None = None) -> DataFrame:
+    """Every task with ``agreed_rate``, the rate that held for its translator and language
+    pair when it started, and ``agreed_cost``, that rate times its hours.
+
+    ``history`` comes from ``rate_history``: a period ends where the next one starts, so the
+    last rate stated up to START is the one that holds. Both are null where none is known."""
+    columns = ("index", "TASK_ID", "TRANSLATOR", "START", "HOURLY_RATE", "COST")
+    priced = last_known(tasks.select(*columns, "SOURCE_LANG", "TARGET_LANG", "HOURS"), history, list(RATE_KEY), at="START",
+                        since="valid_from", value="HOURLY_RATE", name="agreed_rate", num_partitions=num_partitions)
+    return priced.select(*columns, "agreed_rate", (F.col("agreed_rate") * nan_to_null("HOURS")).alias("agreed_cost"))

@@ -84,3 +84,30 @@ def running_sums(df: DataFrame, by: list[str], order: list[Column], values: list
           for v in values],
     )
     return out
+
+
+def last_known(rows: DataFrame, changes: DataFrame, by: list[str], *, at: str, since: str, value: str, name: str,
+               num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the ``value`` of the latest row of ``changes`` with the same ``by`` key
+    whose ``since`` is not after the row's ``at``; a null ``since`` counts as always before.
+
+    Rows and changes are range-partitioned together by key and time. Each piece carries
+    its last value forward, and a key that runs on over a partition's end hands it to
+    the next piece, so a key with a third of all rows spreads over many tasks. At most
+    one such value per partition crosses over, which bounds the broadcast. Rows with a
+    null in the key or in ``at`` get null. ``changes`` has one row per key and time."""
+    known = rows.where(" AND ".join(f"`{c}` IS NOT NULL" for c in (*by, at)))
+    asked = known.select(*by, F.col(at).alias("_at"), F.lit(1).alias("_kind"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"))
+    told = changes.select(*by, F.col(since).alias("_at"), F.lit(0).alias("_kind"), F.struct(F.col(value).alias("v")).alias("_told"))
+    order = [F.col("_at").asc_nulls_first(), F.col("_kind").asc()]
+    events = asked.unionByName(told, allowMissingColumns=True)
+    placed = _ranged(events, [*[F.col(c).asc_nulls_first() for c in by], *order], num_partitions).withColumn("_pid", F.spark_partition_id())
+    so_far = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.select("_pid", *by, "_row", F.last("_told", ignorenulls=True).over(so_far).alias("_told"))
+    ends = placed.groupBy("_pid", *by).agg(F.max_by("_told", F.when(F.col("_kind") == 0, F.struct("_at"))).alias("_end"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_pid", *by, F.last("_end", ignorenulls=True).over(earlier).alias("_carried")).where("_carried IS NOT NULL")
+    joined = local.where("_row IS NOT NULL").join(F.broadcast(carried), ["_pid", *by], "left")
+    found = joined.select("_row.*", F.coalesce("_told", "_carried")["v"].alias(name))
+    unknown = rows.where(" OR ".join(f"`{c}` IS NULL" for c in (*by, at)))
+    return found.unionByName(unknown, allowMissingColumns=True)

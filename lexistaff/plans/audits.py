@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexistaff.operators import audits
+from lexistaff.operators import audits, name_matching
+from lexistaff.operators.requests import parse_request_bodies
 from lexistaff.sources.tables import Tables
 
 
@@ -40,3 +44,17 @@ def translator_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """History names that match a schedule name only after trimming and ignoring case: spellings to fix."""
     t = Tables(spark, root)
     return audits.translator_name_variants(t.task_log, t.translator_schedules)
+
+
+def name_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Known translators and clients up to two edits away from the names that tasks, rates and requests
+    use for them, with how often each spelling is used."""
+    t = Tables(spark, root)
+
+    def named(table: DataFrame, kind: str, column: str, name: str) -> DataFrame:
+        return table.select(F.lit(kind).alias("kind"), F.col(column).alias(name))
+
+    used = [named(t.task_log, "translator", "TRANSLATOR", "name"), named(t.translator_rates, "translator", "TRANSLATOR", "name"),
+            named(t.task_log, "client", "MANUFACTURER", "name"), named(parse_request_bodies(t.task_requests), "client", "MANUFACTURER", "name")]
+    known = named(t.translator_schedules, "translator", "NAME", "known_name").union(named(t.client_terms, "client", "CLIENT_NAME", "known_name"))
+    return name_matching.name_corrections(reduce(DataFrame.union, used), known)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lexistaff import workspace
-from lexistaff.operators import cleaning, curation, past_assignments, reports, sketches, workload
+from lexistaff.operators import cleaning, curation, demand, fair_scores, past_assignments, reports, sketches, stage_sequences, workload
 from lexistaff.sources.tables import Tables
 
+FORECAST_FROM = dt.date(2026, 9, 1)
+
 
 def prepare_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Clean the task log and store it as the prepared-tasks table."""
@@ -55,6 +59,24 @@ def translator_peak_workload(spark: SparkSession, root: str) -> DataFrame:
     return workload.peak_workload(_curated(spark, root))
 
 
+def fair_translator_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality and punctuality of every scheduled translator, a short record counting for little; stored as a table."""
+    scores = fair_scores.fair_translator_scores(_curated(spark, root), Tables(spark, root).translator_schedules)
+    return workspace.store(scores, workspace.output_dir(spark, "fair_scores"))
+
+
+def late_stage_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of workflow stages, skipped and swapped ones included, with the share of late deliveries."""
+    t = Tables(spark, root)
+    history = curation.curated_tasks(t.task_log, t.translator_schedules, t.client_terms, keep=["ASSIGNED", "RECEIVED", "CLOSE"])
+    return stage_sequences.late_stage_sequences(history)
+
+
+def pair_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected tasks per language pair and day for the four weeks from 2026-09-01 on, beside the actual ones."""
+    return demand.pair_demand_forecast(_curated(spark, root), FORECAST_FROM)
+
+
 def quality_by_task_type(spark: SparkSession, root: str) -> DataFrame:
     """Per task type over cleaned tasks: volume, mean quality and on-time share."""
     return reports.quality_by_task_type(_cleaned(spark, root))
