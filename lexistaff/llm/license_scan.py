@@ -41,7 +41,7 @@ def digest(text: Column) -> Column:
 def text_digest(text: Column) -> Column:
     """The digest of an entire licence: title, list numbers and the organisation named in a BSD licence do not count."""
     words = F.regexp_replace(canonical(text), r"\b\d{1,2} ", "")
-    words = F.regexp_replace(words, rf"^(?:(?:{_TITLE}) )+", "")
+    words = F.regexp_replace(words, rf"^(?:(?:{_TITLE}) )++", "")
     return F.sha2(F.regexp_replace(words, "neither the name of .{1,120}? nor the names of", "neither the name nor the names of"), 256)
 
 
@@ -51,7 +51,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     ``license`` names the licence whose wording is the whole text, else it is null. ``notices``
     are the licences that lines of the text name, in order and once each. ``texts`` and
     ``notices`` replace the known wordings; each must hold the word license or software. Null
-    and empty texts have neither. Repeated rows stay; other columns are not read.
+    and empty texts have neither. Repeated rows stay; other columns are not read. An empty table gives no rows.
     """
     spark = docs.sparkSession
     own_texts = texts is None
@@ -67,7 +67,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", *
     names = [name for name, own in notices.items() for _ in own]
     named = F.create_map(*(F.lit(x) for pair in dict(zip(lines, names)).items() for x in pair))
     candidate = F.col("text").rlike(_ANCHOR)
-    said = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(_ANCHOR) & (F.length(line) < 500))
+    said = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(_ANCHOR))
     found = F.array_compact(F.transform(said, lambda line: F.try_element_at(named, digest(line))))
     scanned = docs.select("doc_id", F.when(candidate, text_digest(F.col("text"))).alias("digest"), F.when(candidate, F.array_distinct(found)).otherwise(F.array().cast("array<string>")).alias("notices"))
     return scanned.join(F.broadcast(known), "digest", "left").select("doc_id", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))

@@ -1,12 +1,12 @@
 """Mix the sources of a corpus to target weights, in blocks of equal length.
 
-The words of each source form one long row that is cut into fixed-length blocks. The
-mix has output shards of a fixed number of blocks. How many blocks a shard takes from
-each source is a multinomial draw under the condition that every source ends at its
-target: all items of the mix are dealt to output places by one keyed permutation. A
-source's items run through its blocks in passes, each in a pseudorandom order of its
-own, so no block comes a further time before all others have come as often. Blocks meet
-their places by index; nothing is sorted, and no source is gathered in one task.
+The words of each source form one long row that is cut into blocks of one length, shorter
+for sources that give only a few. The mix has output shards of a fixed number of blocks.
+How many blocks a shard takes from each source is a multinomial draw under the condition
+that every source ends at its target. The slots so drawn are numbered per source and run
+through its blocks in passes, each in a pseudorandom order of its own, so no block comes a
+further time before all others have come as often. Blocks meet their slots by index;
+nothing is sorted, and no source is gathered in one task.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from lexistaff.llm.components import keyed, saved
 
 # About what a training sequence of 2,048 tokens holds, so that most documents are taken whole.
 BLOCK_WORDS = 1024
+# A source gives at least about this many blocks, so that it comes near its target.
+LEAST_BLOCKS = 40
 SHARD_BLOCKS = 4096
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
@@ -50,7 +52,8 @@ def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, mo
     total = sum(sizes.values())
     while len(out) < len(order):
         rest, open_ = total - sum(out.values()), [s for s in order if s not in out]
-        share = {s: rest * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        weights_left = sum(weight[s] for s in open_)
+        share = {s: rest * weight[s] / weights_left for s in open_}
         full = [s for s in open_ if share[s] > most * sizes[s]]
         out |= {s: float(most * sizes[s]) for s in full} if full else share
     return out
@@ -76,8 +79,8 @@ def permuted(index: Column, size: Column, *seed: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", *, row: str | None = None, weights: tuple[int, ...] = WEIGHTS,
-                most: int = MOST_PASSES, block_words: int = BLOCK_WORDS) -> Mix:
-    """Plan the mix of all documents; reruns over the same rows agree.
+                most: int = MOST_PASSES, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0) -> Mix:
+    """Plan the mix of all documents; reruns over the same rows with the same ``seed`` agree.
 
     Sources in order of their names, null last, have the repeating ``weights`` and share the
     number of all words; none gives more than ``most`` times its own, and each that has words
@@ -92,16 +95,15 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     target = targets({s: size for s, (size, _) in totals.items()}, weights, most)
     facts, first = [], 0
     for name, (size, rows) in sorted(totals.items(), key=lambda t: (t[0] is None, t[0] or "")):
-        blocks = -(-size // block_words)
+        width = min(block_words, max(1, int(min(size, target[name]) / LEAST_BLOCKS)))
+        blocks = -(-size // width)
         items = min(most * blocks, max(1, round(target[name] / size * blocks))) if size else 0
-        values = dict(source=F.lit(name).cast("string"), source_size=F.lit(size).cast("long"), target=F.lit(target[name]), blocks=F.lit(blocks).cast("long"), items=F.lit(items).cast("long"), first=F.lit(first).cast("long"), groups=F.lit(-(-rows // GROUP_ROWS) * 16).cast("long"))
-        facts.append(F.struct(*(v.alias(k) for k, v in values.items())))
+        facts.append((name, size, float(target[name]), width, blocks, items, first, -(-rows // GROUP_ROWS) * 16))
         first += items
-    if not facts:
-        facts = [F.lit(None).cast("struct<source:string,source_size:bigint,target:double,blocks:bigint,items:bigint,first:bigint,groups:bigint>")]
-    sources = docs.sparkSession.range(1).select(F.inline(F.array(*facts))).where("source_size is not null")
+    sources = docs.sparkSession.createDataFrame(facts, "source string, source_size long, target double, width long, blocks long, items long, first long, groups long")
+    sources = saved(sources, "mix-sources")
 
-    known = read.join(F.broadcast(sources).withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    known = read.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     # Each document's first word in its source: words in earlier groups, then in earlier documents of its group.
     known = known.withColumn("group", F.pmod(F.xxhash64("doc_id", "content"), "groups"))
     groups = known.groupBy("source", "group").agg(F.sum("size").alias("words"))
@@ -109,23 +111,38 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     order = Window.partitionBy("source", "group").orderBy("content", "doc_id", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = known.withColumn("_end", F.sum("size").over(order)).join(before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("group") == F.col("_group")))
     placed = placed.withColumn("begin", F.col("_before") + F.col("_end") - F.col("size")).withColumn("end", F.col("_before") + F.col("_end"))
-    width = F.lit(block_words)
+    width = F.col("width")
     blocks = F.sequence(F.floor(F.col("begin") / width), F.floor((F.col("end") - 1) / width))
-    pieces = placed.where("size > 0").select("row", "source", "begin", "end", F.explode(blocks).alias("block")).select(
+    pieces = placed.where("size > 0").select("row", "source", "begin", "end", "width", F.explode(blocks).alias("block")).select(
         "row", "source", "block", F.greatest(F.lit(0), F.col("block") * width - F.col("begin")).alias("start"),
         (F.least("end", (F.col("block") + 1) * width) - F.greatest("begin", F.col("block") * width)).alias("words"), (F.col("end") - F.col("begin")).alias("size"),
     )
 
-    runs = sources.where("items > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("items") - 1, F.lit(RUN_ITEMS).cast("long"))).alias("from"))
-    runs = runs.repartition(F.col("first") + F.col("from"))
-    items = runs.select("source", "blocks", "first", F.explode(F.sequence("from", F.least(F.col("from") + RUN_ITEMS, "items") - 1)).alias("item"))
-    items = items.withColumn("turn", F.floor(F.col("item") / F.col("blocks")))
-    place = permuted(F.col("first") + F.col("item"), F.lit(first).cast("long"), F.lit("places"))
-    items = items.select("source", permuted(F.pmod("item", "blocks"), F.col("blocks"), F.col("source"), F.col("turn")).alias("block"), "turn", place.alias("_place"))
-    items = items.select("source", "block", "turn", F.floor(F.col("_place") / SHARD_BLOCKS).alias("shard"), F.pmod("_place", F.lit(SHARD_BLOCKS)).alias("place"))
+    draws = _draws(sources, first, shard_blocks, seed)
+    # The slots that a shard draws from a source follow those of earlier shards.
+    so_far = F.sum("count").over(Window.partitionBy("source").orderBy("shard")) - F.col("count")
+    in_shard = F.sum("count").over(Window.partitionBy("shard").orderBy("source")) - F.col("count")
+    slots = draws.select("*", so_far.alias("from"), in_shard.alias("_from"), F.sum("count").over(Window.partitionBy("shard")).alias("_all"))
+    slots = slots.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1)).alias("_i")).withColumn("slot", F.col("from") + F.col("_i"))
+    turn = F.floor(F.col("slot") / F.col("blocks"))
+    items = slots.select(
+        "source", permuted(F.pmod("slot", "blocks"), F.col("blocks"), F.coalesce("source", F.lit("")), turn, F.lit(seed)).alias("block"), turn.alias("turn"), "shard",
+        permuted(F.col("_from") + F.col("_i"), F.col("_all"), F.col("shard"), F.lit(seed)).alias("place"))
     return Mix(known.select("row", "doc_id", "content", "source", "size", "source_size", "target"), pieces, items)
 
 
+def _draws(sources: DataFrame, total: int, shard_blocks: int, seed: int) -> DataFrame:
+    """How many blocks (``count``) each output shard takes from each source.
+
+    The blocks that all sources owe are dealt to the places of the output by one keyed
+    permutation: a multinomial draw per shard, given what each source gives in all."""
+    owed = sources.where("items > 0").select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("items") - 1, F.lit(RUN_ITEMS).cast("long"))).alias("from"))
+    owed = owed.repartition(F.col("first") + F.col("from"))
+    owed = owed.select("source", "blocks", "first", F.explode(F.sequence("from", F.least(F.col("from") + RUN_ITEMS, "items") - 1)).alias("item"))
+    place = permuted(F.col("first") + F.col("item"), F.lit(total).cast("long"), F.lit("places"), F.lit(seed))
+    return owed.groupBy("source", "blocks", F.floor(place / shard_blocks).alias("shard")).count()
+
+
 def taken_words(mix: Mix) -> DataFrame:
     """One row per document: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, the words the mix has of it."""
     times = mix.items.groupBy("source", "block").count().select(F.col("source").alias("_source"), F.col("block").alias("_block"), "count")

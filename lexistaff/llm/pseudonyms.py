@@ -54,9 +54,11 @@ _NATIONAL = rf"(?<!\d[.-])(?:{_AMERICAN}|{_TRUNK})(?![.-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 _DATE = r"(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d"
-_EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+_EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.){1,127}[A-Za-z]{2,}"  # a domain has at most 127 labels
 _SECRET = r"""(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?(?=[A-Za-z_/+-]*\d)[A-Za-z0-9_/+-]{8,}"""
 _ACCESS_KEY = r"(?:AKIA|ASIA)[A-Z0-9]{16}"
+# Calling codes of one and two digits; all others have three.
+_CALLING_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _EDGE = r"(?![\p{L}\p{N}_])"
 PERSONAL = rf"(?<![\p{{L}}\p{{N}}_])(?:(?:{_CARD}|{_EMAIL}|{_SECRET}|{_ACCESS_KEY}|{_IBAN}|{_SSN}|{_IPV4}|{_DATE}|{_NATIONAL}){_EDGE}|{_PHONE}(?!\d))"
 
@@ -67,6 +69,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", *, replaced: str
     ``key`` is the secret of the permutation. ``replaced`` names a column to add with the
     number of values found. Everything else, rows and columns, stays as it is: null and
     empty texts too (with 0 values found). An added name that exists is overwritten.
+    An empty table stays empty.
     """
     names = [*docs.columns, *([replaced] if replaced and replaced not in docs.columns else [])]
     # Every format has a digit or an @: most texts are settled by one quick look.
@@ -90,13 +93,13 @@ def _pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     compact = F.replace(value, F.lit(" "), F.lit(""))
     head = F.regexp_extract(value, r"(?s)^(.*[=:]\s*[\"']?)", 1)
-    country = F.regexp_extract(value, r"^(\+\d{1,3}[ .-]|\+\d)", 1)
+    country = F.regexp_extract(digits, _CALLING_CODE, 0)
     return (
         F.when(value == "", value)
-        .when(_is(value, _EMAIL), F.concat(_permuted(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
+        .when(_is(value, _EMAIL), F.concat(_permuted(_in_ascii(F.substring_index(value, "@", 1)), key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(_is(value, _SECRET), F.concat(head, _permuted(_after(value, head), key)))
         .when(_is(value, _ACCESS_KEY), F.concat(F.substring(value, 1, 4), _permuted(F.substring(value, 5, 16), key)))
-        .when(_is(value, _PHONE), F.concat(country, _permuted(_after(value, country), key)))
+        .when(_is(value, _PHONE), _spaced(value, F.concat(country, _permuted(_after(digits, country), key))))
         .when(_is(value, _SSN), _social_security(digits, key))
         .when(_is(value, _IPV4), _address(value, key))
         .when(_is(value, _DATE), F.coalesce(_date(value, "yyyy-MM-dd", key), _date(value, "dd.MM.yyyy", key), _date(value, "dd/MM/yyyy", key), value))
@@ -107,6 +110,12 @@ def _pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def _in_ascii(name: Column) -> Column:
+    """Other characters as the letter u and their hexadecimal number, so that none of them stays."""
+    spelled = F.transform(F.split(name, ""), lambda c: F.when(F.ascii(c) > 127, F.concat(F.lit("u"), F.lower(F.hex(F.ascii(c))))).otherwise(c))
+    return F.when(name.rlike(r"[^\x00-\x7F]"), F.array_join(spelled, "")).otherwise(name)
+
+
 def _after(value: Column, head: Column) -> Column:
     return F.substr(value, F.length(head) + 1)
 

@@ -114,13 +114,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], page_id: str = "p
     fits its host and all subdomains if the path starts with the rule's. The longest fitting
     rule decides, of equally long ones that with the longer host; without any, ``rule`` is null
     and ``otherwise`` the verdict. Null and malformed urls fit no rule. Repeated rows stay.
+    An empty table gives no rows.
     """
     spark = pages.sparkSession
     host, path = host_and_path(F.col(url).cast("string"))
     pages = pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
     lengths = sorted({len(rule) - rule.index("/") for _, rule in rules}, reverse=True)
     labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # A rule can only fit ends of the host with at most as many labels as its own.
+    most = max((rule[: rule.index("/")].count(".") + 1 for _, rule in rules), default=1)
+    hosts = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(F.array(*(F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths)), lambda p: p.isNotNull())
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.struct((-F.length(h) - F.length(p)).alias("order"), (-F.length(h)).alias("host"), F.concat(h, p).alias("key")))))
     asked = pages.withColumn("keys", F.transform(F.array_sort(keys), lambda k: k["key"]))
