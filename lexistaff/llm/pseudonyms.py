@@ -54,7 +54,7 @@ _NATIONAL = rf"(?<!\d[.-])(?:{_AMERICAN}|{_TRUNK})(?![.-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 _DATE = r"(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d"
-_EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.){1,127}[A-Za-z]{2,}"  # a domain has at most 127 labels
+_EMAIL = r"[\p{L}\p{N}._%+-]{1,254}+@(?:[A-Za-z0-9-]+\.){1,127}[A-Za-z]{2,}"  # a domain has at most 127 labels
 _SECRET = r"""(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?(?=[A-Za-z_/+-]*\d)[A-Za-z0-9_/+-]{8,}"""
 _ACCESS_KEY = r"(?:AKIA|ASIA)[A-Z0-9]{16}"
 # Calling codes of one and two digits; all others have three.
