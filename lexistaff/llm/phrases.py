@@ -60,7 +60,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", *, lea
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
     words = saved(number_rows(counted.where(F.col("n") >= least), [F.desc("n"), F.asc("lang"), F.asc("word")], name="id", start=1), "phrase-words")
     texts = _numbered_texts(docs, words, words_per_pass)
-    phrases = saved(_counted_phrases(texts, least, phrases_per_trie, counted.agg(F.sum("n")).first()[0] or 0), "phrase-counts")
+    phrases = _counted_phrases(texts, least, phrases_per_trie, counted.agg(F.sum("n")).first()[0] or 0)
     return _ranked(phrases, words, totals, top)
 
 
@@ -178,16 +178,15 @@ def _counted_phrases(texts: DataFrame, least: int, phrases_per_trie: int, n_word
 
     able = saved(texts.mapInArrow(sums, "range int, keys binary, counts binary").groupBy("range").applyInArrow(frequent, "range int, n long, keys binary"), "phrase-hashes")
     tries = max(1, -(-(able.agg(F.sum("n")).first()[0] or 0) // phrases_per_trie))
-    counts = [_count_share(spark, texts, able.where(F.floor(F.col("range") * tries / (1 << bits)) == i), bits) for i in range(tries)]
-    counts = [c.groupBy("w1", "w2", "w3").agg(F.sum("a").alias("a")).where(F.col("a") >= least) for c in counts]
+    counts = [_count_share(spark, texts, able.where(F.floor(F.col("range") * tries / (1 << bits)) == i), bits, least) for i in range(tries)]
     out = counts[0]
     for more in counts[1:]:
         out = out.union(more)
     return out
 
 
-def _count_share(spark, texts: DataFrame, able: DataFrame, bits: int) -> DataFrame:
-    """Counts, task by task, of the phrases whose hashes are in ``able``."""
+def _count_share(spark, texts: DataFrame, able: DataFrame, bits: int, least: int) -> DataFrame:
+    """Counts of the phrases whose hashes are in ``able``, stored before the next trie is made, so workers hold one at a time."""
     rows = able.orderBy("range").select("range", "keys").toArrow().to_pylist()
     hashes = [(np.uint64(r["range"]) << np.uint64(32)) | np.frombuffer(r["keys"], np.uint32).astype(np.uint64) for r in rows]
     wanted = spark.sparkContext.broadcast(np.concatenate([np.zeros(0, np.uint64), *hashes]))
@@ -214,7 +213,11 @@ def _count_share(spark, texts: DataFrame, able: DataFrame, bits: int) -> DataFra
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([*(pa.array(known.phrases[at, i].astype(np.int64)) for i in range(MAX_WORDS)), pa.array(total[at])], ["w1", "w2", "w3", "a"])
 
-    return texts.mapInArrow(count, "w1 long, w2 long, w3 long, a long")
+    counts = texts.mapInArrow(count, "w1 long, w2 long, w3 long, a long").groupBy("w1", "w2", "w3").agg(F.sum("a").alias("a"))
+    counts = saved(counts.where(F.col("a") >= least), "phrase-counts")
+    for known in (wanted, trie):
+        known.unpersist()
+    return counts
 
 
 def _ranked(phrases: DataFrame, words: DataFrame, totals: DataFrame, top: int) -> DataFrame:

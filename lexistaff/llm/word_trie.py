@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _SYMBOLS = 256
-_TRIES = 12
+_TRIES = 24
 
 
 class WordTrie:
@@ -53,7 +53,7 @@ class WordTrie:
         parent, symbols = pairs // _SYMBOLS, pairs % _SYMBOLS
         heads = np.flatnonzero(np.concatenate([[True], parent[1:] != parent[:-1]]))
         size = np.diff(np.append(heads, len(parent)))
-        self._grow(2 * len(parent) + _SYMBOLS)
+        self._grow(len(parent) + _SYMBOLS)
         place = np.zeros(len(pairs), np.int64)
         open_ = np.argsort(-size, kind="stable")
         for attempt in range(_TRIES + 1):
