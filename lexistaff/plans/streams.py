@@ -34,8 +34,9 @@ def stream_task_status_latest(spark: SparkSession, root: str) -> DataFrame:
 def stream_status_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Stream the status feed into event counts per status and hour of event time; late events still count."""
     table, ckpt = _folders(spark, "status_counts_hourly")
-    status_feed.run_hourly_counts(_events(spark, root), table, ckpt)
-    return workspace.store(status_feed.read_hourly_counts(spark, table), f"{table}-current")
+    counts = status_feed.HourlyCounts(spark, table)
+    counts.run(_events(spark, root), ckpt)
+    return workspace.store(counts.current(), f"{table}-current")
 
 
 def stream_cycle_times(spark: SparkSession, root: str) -> DataFrame:
@@ -65,9 +66,9 @@ def stream_request_intake(spark: SparkSession, root: str) -> DataFrame:
     """Validate requests as they stream in: valid ones to the requests table, the rest to quarantine."""
     base = workspace.output_dir(spark, "request_intake_stream")
     requests = stream_table(spark, table_path(root, "task_requests"), schemas.TASK_REQUESTS)
-    sink = intake.IntakeSink(f"{base}/requests", f"{base}/quarantine")
-    intake.run_intake(requests, read_table(spark, root, "client_terms"), sink, f"{base}/checkpoint")
-    return sink.current(spark).select(*intake.VERDICT_COLUMNS)
+    desk = intake.RequestDesk(f"{base}/desk", read_table(spark, root, "client_terms"))
+    desk.run(requests, f"{base}/checkpoint")
+    return workspace.store(desk.verdicts(), f"{base}/verdicts")
 
 
 def upsert_task_log(spark: SparkSession, root: str) -> DataFrame:

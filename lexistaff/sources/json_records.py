@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+
+from lexistaff.functions.time import parse_timestamps
 
 
 def _iso_from_text(text: Column) -> Column:
@@ -55,5 +57,10 @@ def read_json_lines(spark: SparkSession, path: str, key: str = "index", key_type
 
 
 def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Files holding JSON arrays of flat objects (or JSON lines), typed by ``schema``."""
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+    """Files holding JSON arrays of flat objects (or JSON lines), typed by ``schema``.
+
+    Times are ISO text in such files. A text that is no time is an error, not a missing value."""
+    fields = StructType.fromDDL(schema).fields
+    times = [f.name for f in fields if isinstance(f.dataType, TimestampNTZType)]
+    as_text = StructType([StructField(f.name, StringType()) if f.name in times else f for f in fields])
+    return parse_timestamps(spark.read.schema(as_text).option("multiLine", "true").json(path), times)

@@ -57,6 +57,7 @@ class OverdueWatch:
         """Take in all events available now; with the same checkpoint a later run goes on from there."""
         self.alerts.write(self.spark.createDataFrame([], OVERDUE_SCHEMA), -1)
         run_available(delivery_times(events), checkpoint, sink=self._take_in)
+        self.times.merge(self.spark, ["TASK_ID"])
 
     def _take_in(self, changed: DataFrame, batch_id: int) -> None:
         self.times.write(changed, batch_id)

@@ -1,135 +1,90 @@
 """Continuous validation of incoming task requests.
 
-Row-local checks (JSON shape, missing fields, times, hours, known client)
-run per micro-batch as plain column expressions, with the client list a
-static table. The one cross-row rule, 'duplicate_task', is a custom stateful
-operator keyed by TASK_ID: the state holds only the earliest request seen so
-far for the task (its position and verdict), so it stays one row per task.
-When a request arrives that was received earlier than the stored first one,
-the stored one is re-emitted with 'duplicate_task'; the sink keeps the latest
-verdict per request, so the final tables never depend on arrival order.
+Every rule but 'duplicate_task' looks at one row and the static client list. That one
+compares a request with the earliest of its task, which may also arrive later. The desk
+therefore stores the earliest request of each task and joins every micro-batch with it.
+A stored request that turns out to be a later one is set aside then, so the result never
+depends on the order of arrival.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexistaff.operators.matching import broadcast_if_small
-from lexistaff.operators.requests import REQUEST_FIELDS, parse_request_bodies, request_errors
+from lexistaff.operators.requests import REQUEST_FIELDS, VALIDATED_COLUMNS, parse_request_bodies, request_errors
 from lexistaff.streaming.sinks import BatchLog, run_available
 
 DUPLICATE = "duplicate_task"
 
-VERDICT_SCHEMA = (
-    "REQUEST_ID BIGINT, TASK_ID BIGINT, MANUFACTURER STRING, TASK_TYPE STRING, SOURCE_LANG STRING, "
-    "TARGET_LANG STRING, `START` TIMESTAMP_NTZ, `END` TIMESTAMP_NTZ, HOURS DOUBLE, errors ARRAY<STRING>, "
-    "valid BOOLEAN"
-)
-VERDICT_COLUMNS = ("REQUEST_ID", *REQUEST_FIELDS, "errors", "valid")
-
-# The earliest request of a task: its order key and its verdict without the duplicate rule.
-STATE_SCHEMA = (
-    "received LONG, request_id LONG, TASK_ID LONG, MANUFACTURER STRING, TASK_TYPE STRING, "
-    "SOURCE_LANG STRING, TARGET_LANG STRING, start_us LONG, end_us LONG, HOURS DOUBLE, errors STRING"
+CHECKED_SCHEMA = (
+    "REQUEST_ID BIGINT, RECEIVED_AT TIMESTAMP_NTZ, TASK_ID BIGINT, MANUFACTURER STRING, TASK_TYPE STRING, "
+    "SOURCE_LANG STRING, TARGET_LANG STRING, `START` TIMESTAMP_NTZ, `END` TIMESTAMP_NTZ, HOURS DOUBLE, errors ARRAY<STRING>"
 )
-_SEP = "\u001f"
+CHECKED_COLUMNS = ("REQUEST_ID", "RECEIVED_AT", *REQUEST_FIELDS, "errors")
 
 
 def checked_requests(requests: DataFrame, clients: DataFrame) -> DataFrame:
-    """Every rule but 'duplicate_task', per row (the client list is static)."""
+    """Every rule but 'duplicate_task', per row."""
     parsed = parse_request_bodies(requests)
     names = clients.select(F.col("CLIENT_NAME").alias("_client")).where("_client IS NOT NULL").distinct()
     joined = parsed.join(broadcast_if_small(names), parsed["MANUFACTURER"] == names["_client"], "left")
     errors = request_errors(F.col("_client").isNotNull(), F.lit(False))
-    return joined.select("REQUEST_ID", "RECEIVED_AT", *REQUEST_FIELDS, errors.alias("errors"),
-                         F.col("TASK_ID").alias("_task"),
-                         F.when(F.col("TASK_ID").isNull(), F.col("REQUEST_ID")).alias("_alone"))
-
-
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _with_duplicate(errors) -> list:
-    errs = list(errors)
-    return errs if DUPLICATE in errs else errs + [DUPLICATE]
-
-
-def _verdict(row, errors) -> dict:
-    return {"REQUEST_ID": row["REQUEST_ID"], **{f: row[f] for f in REQUEST_FIELDS},
-            "errors": list(errors), "valid": len(errors) == 0}
-
-
-def mark_duplicates(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per task id: flag every request but the earliest by (RECEIVED_AT, REQUEST_ID)."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.assign(_recv=rows["RECEIVED_AT"].map(_micros)).sort_values(["_recv", "REQUEST_ID"])
-    out = []
-    if pd.isna(rows["TASK_ID"].iloc[0]):
-        out = [_verdict(r, r["errors"]) for _, r in rows.iterrows()]
-        yield pd.DataFrame(out, columns=list(VERDICT_COLUMNS))
-        return
-    first = rows.iloc[0]
-    stored = state.get if state.exists else None
-    if stored is not None and (stored[0], stored[1]) < (first["_recv"], first["REQUEST_ID"]):
-        duplicates = rows
-    else:
-        duplicates = rows.iloc[1:]
-        out.append(_verdict(first, first["errors"]))
-        if stored is not None:
-            old_errors = [e for e in stored[10].split(_SEP) if e]
-            out.append({"REQUEST_ID": stored[1], "TASK_ID": stored[2], "MANUFACTURER": stored[3],
-                        "TASK_TYPE": stored[4], "SOURCE_LANG": stored[5], "TARGET_LANG": stored[6],
-                        "START": None if stored[7] is None else pd.Timestamp(stored[7], unit="us"),
-                        "END": None if stored[8] is None else pd.Timestamp(stored[8], unit="us"),
-                        "HOURS": stored[9], "errors": _with_duplicate(old_errors), "valid": False})
-        state.update((
-            int(first["_recv"]), int(first["REQUEST_ID"]), int(first["TASK_ID"]), first["MANUFACTURER"],
-            first["TASK_TYPE"], first["SOURCE_LANG"], first["TARGET_LANG"],
-            None if pd.isna(first["START"]) else _micros(first["START"]),
-            None if pd.isna(first["END"]) else _micros(first["END"]),
-            None if pd.isna(first["HOURS"]) else float(first["HOURS"]), _SEP.join(first["errors"])))
-    for _, r in duplicates.iterrows():
-        out.append(_verdict(r, _with_duplicate(r["errors"])))
-    yield pd.DataFrame(out, columns=list(VERDICT_COLUMNS))
-
-
-def validated_stream(requests: DataFrame, clients: DataFrame) -> DataFrame:
-    """Requests with every row-local check plus the stateful duplicate rule, keyed by TASK_ID (requests
-    without one stand alone)."""
-    checked = checked_requests(requests, clients)
-    return checked.groupBy("_task", "_alone").applyInPandasWithState(
-        mark_duplicates, VERDICT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-class IntakeSink:
-    """Routes each micro-batch: valid verdicts to the requests log, invalid
-    ones (with their errors) to the quarantine log."""
-
-    def __init__(self, requests_path: str, quarantine_path: str):
-        self.requests = BatchLog(requests_path, VERDICT_SCHEMA)
-        self.quarantine = BatchLog(quarantine_path, VERDICT_SCHEMA)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        self.requests.write(batch.where("valid"), batch_id)
-        self.quarantine.write(batch.where("NOT valid"), batch_id)
-        batch.unpersist()
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest verdict of each request across both logs."""
-        both = self.requests.read(spark).unionByName(self.quarantine.read(spark))
-        picked = both.groupBy("REQUEST_ID").agg(
-            F.max_by(F.struct(*VERDICT_COLUMNS[1:]), F.col("_batch")).alias("_v"))
-        return picked.select("REQUEST_ID", "_v.*")
-
-
-def run_intake(requests: DataFrame, clients: DataFrame, sink: IntakeSink, checkpoint: str) -> None:
-    """Validate all available requests into ``sink``; a rerun with the same checkpoint resumes after the
-    last batch."""
-    run_available(validated_stream(requests, clients), checkpoint, output_mode="append", sink=sink)
+    return joined.select("REQUEST_ID", "RECEIVED_AT", *REQUEST_FIELDS, errors.alias("errors"))
+
+
+class RequestDesk:
+    """Sorts requests into tables below ``path`` as they arrive.
+
+    ``requests`` gets the valid ones, ``quarantine`` the others with their errors and
+    ``first`` the earliest request of each task. All are only added to. A request that was
+    valid until an earlier one of its task came in gets a row in ``quarantine``; ``valid``
+    leaves it out."""
+
+    def __init__(self, path: str, clients: DataFrame):
+        self.spark = clients.sparkSession
+        self.clients = clients
+        self.requests, self.quarantine, self.first = (
+            BatchLog(f"{path}/{name}", CHECKED_SCHEMA) for name in ("requests", "quarantine", "first"))
+
+    def run(self, requests: DataFrame, checkpoint: str) -> None:
+        """Take in all requests available now; with the same checkpoint a later run goes on from there."""
+        for log in (self.requests, self.quarantine, self.first):
+            log.write(self.spark.createDataFrame([], log.schema), -1)
+        run_available(requests, checkpoint, output_mode="append", sink=self._take_in)
+        self.first.merge(self.spark, ["TASK_ID"])
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        new = checked_requests(batch, self.clients).persist()
+        tasks = new.where(F.col("TASK_ID").isNotNull()).select(F.col("TASK_ID").alias("_task")).distinct()
+        known = self.first.read(self.spark).where(F.col("_batch") < batch_id)
+        known = known.join(broadcast_if_small(tasks), F.col("TASK_ID") == F.col("_task"), "left_semi").groupBy("TASK_ID").agg(
+            F.max_by(F.struct(*CHECKED_COLUMNS), "_batch").alias("_row")).select("_row.*")
+        rows = new.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
+        earliest = rows.where(F.col("TASK_ID").isNotNull()).groupBy(F.col("TASK_ID").alias("_task")).agg(
+            F.min(F.struct("RECEIVED_AT", "REQUEST_ID"))["REQUEST_ID"].alias("_first"))
+        judged = rows.join(broadcast_if_small(earliest), F.col("TASK_ID") == F.col("_task"), "left")
+        later = F.coalesce(F.col("REQUEST_ID") != F.col("_first"), F.lit(False))
+        judged = judged.withColumns({"_later": later, "errors": F.when(later, F.array_append("errors", DUPLICATE)).otherwise(F.col("errors"))})
+        judged = judged.where("_new OR _later").persist()
+        self.requests.write(judged.where(F.size("errors") == 0).select(*CHECKED_COLUMNS), batch_id)
+        self.quarantine.write(judged.where(F.size("errors") > 0).select(*CHECKED_COLUMNS), batch_id)
+        # Last, as Spark drops cached rows once a table they were read from is written to.
+        self.first.write(judged.where("NOT _later AND TASK_ID IS NOT NULL").select(*CHECKED_COLUMNS), batch_id)
+        judged.unpersist()
+        new.unpersist()
+
+    def set_aside(self) -> DataFrame:
+        """Requests that break a rule, with all their errors."""
+        return self.quarantine.latest(self.spark, ["REQUEST_ID"]).select(*CHECKED_COLUMNS)
+
+    def valid(self) -> DataFrame:
+        """The requests table: valid requests, each the earliest of its task."""
+        rows = self.requests.read(self.spark).select(*CHECKED_COLUMNS)
+        return rows.join(self.quarantine.read(self.spark).select("REQUEST_ID"), "REQUEST_ID", "left_anti")
+
+    def verdicts(self) -> DataFrame:
+        """Every request with its errors and whether it is valid."""
+        rows = self.valid().unionByName(self.set_aside())
+        return rows.withColumn("valid", F.size("errors") == 0).select(*VALIDATED_COLUMNS)

@@ -36,10 +36,12 @@ class BatchLog:
     def __init__(self, path: str, schema: str | None = None):
         self.path = path
         self.schema = schema
+        self._written: set[int] = set()
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(self.path))
+        self._written.add(batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read
@@ -49,7 +51,26 @@ class BatchLog:
 
     def latest(self, spark: SparkSession, keys: list[str], order: Column | None = None) -> DataFrame:
         """Per key, the row with the greatest ``order`` (default: latest batch)."""
-        rows = self.read(spark)
+        return self._latest(self.read(spark), keys, order)
+
+    def merge(self, spark: SparkSession, keys: list[str], order: Column | None = None) -> None:
+        """Put what this object has written into its last batch, one row per key, and remove its other batches.
+
+        Call it between runs, when all these batches are committed. The merged rows are
+        added before anything is removed, and say the same as those beside them, so ``latest``
+        is right at every moment. Batches of earlier runs stay as they are."""
+        *older, last = sorted(self._written) or [None]
+        if older:
+            rows = self.read(spark).where(F.col(BATCH_COLUMN).isin(*older, last))
+            merged = self._latest(rows, keys, order).withColumn(BATCH_COLUMN, F.lit(last).cast("bigint"))
+            merged.write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.path)
+            for batch_id in older:
+                folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+                folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written.clear()
+
+    @staticmethod
+    def _latest(rows: DataFrame, keys: list[str], order: Column | None) -> DataFrame:
         values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
         order = order if order is not None else F.col(BATCH_COLUMN)
         picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_row"))

@@ -4,7 +4,9 @@ Redelivered events carry the same EVENT_ID; streaming deduplication keeps
 the seen ids in the state store (partitioned by id across executors and
 checkpointed), so an event counts once even if its copy arrives days later.
 No watermark drops late events: every result stays exact. Aggregates run in
-update mode and each micro-batch upserts the changed keys into a ``BatchLog``.
+update mode and each micro-batch upserts the changed keys into a ``BatchLog``;
+after a run its batches are merged into one. Hourly counts are sums, so their
+sink is only ever added to.
 """
 
 from __future__ import annotations
@@ -40,12 +42,6 @@ def latest_status(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-def hourly_status_counts(events: DataFrame) -> DataFrame:
-    """Distinct events per status and whole hour of event time."""
-    return distinct_events(events).groupBy(F.window("EVENT_TIME", "1 hour"), "STATUS").agg(
-        F.count(F.lit(1)).alias("event_count"))
-
-
 def cycle_bounds(events: DataFrame) -> DataFrame:
     """Earliest ASSIGNED and latest CLOSE time per task. Minimum and maximum
     ignore copies, so this state needs no deduplication."""
@@ -65,6 +61,7 @@ def run_latest_status(events: DataFrame, table: str, checkpoint: str) -> None:
     """Run the latest-status aggregate over all available events, upserting changed tasks into ``table``."""
     log = BatchLog(table)
     run_available(latest_status(events), checkpoint, sink=log.write)
+    log.merge(events.sparkSession, ["TASK_ID"])
 
 
 def read_latest_status(spark: SparkSession, table: str) -> DataFrame:
@@ -73,21 +70,58 @@ def read_latest_status(spark: SparkSession, table: str) -> DataFrame:
     return cur.select("TASK_ID", "_latest.STATUS", "_latest.EVENT_TIME", "_latest.ACTOR", "events")
 
 
-def run_hourly_counts(events: DataFrame, table: str, checkpoint: str) -> None:
-    """Run the hourly per-status counts over all available events, upserting changed windows into ``table``."""
-    counts = hourly_status_counts(events).select(F.col("window.start").alias("window_start"), "STATUS",
-                                                 "event_count")
-    run_available(counts, checkpoint, sink=BatchLog(table).write)
-
-
-def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The current count per hour and status from the stored micro-batches."""
-    return BatchLog(table).latest(spark, ["window_start", "STATUS"])
+class HourlyCounts:
+    """Distinct events per status and whole hour of event time, in a sink that is only added to.
+
+    An hour is finished once the feed's clock (the latest event time seen) has passed its end by
+    ``grace_hours``. The micro-batch that finishes it appends its counts to ``path/finished``,
+    once. An event that comes later still adds a row of its own, marked ``late``, so the sums
+    are exact and no row is ever rewritten. ``path/arrived`` holds each micro-batch's own
+    counts; a batch that is replayed after a failure writes the same rows in the same place."""
+
+    FINISHED_SCHEMA = "window_start TIMESTAMP_NTZ, STATUS STRING, event_count BIGINT, late BOOLEAN"
+
+    def __init__(self, spark: SparkSession, path: str, grace_hours: int = 24):
+        self.spark = spark
+        self.grace = F.expr(f"INTERVAL '{grace_hours + 1}' HOUR")
+        self.arrived = BatchLog(f"{path}/arrived", "window_start TIMESTAMP_NTZ, STATUS STRING, event_count BIGINT, latest TIMESTAMP_NTZ")
+        self.finished = BatchLog(f"{path}/finished", self.FINISHED_SCHEMA)
+
+    def run(self, events: DataFrame, checkpoint: str) -> None:
+        """Take in all events available now; with the same checkpoint a later run goes on from there."""
+        for log in (self.arrived, self.finished):
+            log.write(self.spark.createDataFrame([], log.schema), -1)
+        run_available(distinct_events(events), checkpoint, output_mode="append", sink=self._take_in)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        self.arrived.write(batch.groupBy(F.window("EVENT_TIME", "1 hour").start.alias("window_start"), "STATUS").agg(
+            F.count(F.lit(1)).alias("event_count"), F.max("EVENT_TIME").alias("latest")), batch_id)
+        seen = self.arrived.read(self.spark).where(F.col("_batch") <= batch_id)
+        before, now = self._finished_until(seen.where(F.col("_batch") < batch_id)), self._finished_until(seen)
+        was_finished = F.coalesce(F.col("window_start") <= F.lit(before), F.lit(False))
+        is_finished = F.coalesce(F.col("window_start") <= F.lit(now), F.lit(False))
+        rows = seen.where(is_finished & (~was_finished | (F.col("_batch") == batch_id)))
+        self.finished.write(rows.groupBy("window_start", "STATUS", was_finished.alias("late")).agg(
+            F.sum("event_count").alias("event_count")).select("window_start", "STATUS", "event_count", "late"), batch_id)
+
+    def _finished_until(self, seen: DataFrame):
+        """Start of the last hour that is finished by the events seen, or a time within that hour; null without events."""
+        return seen.agg((F.max("latest") - self.grace)).first()[0]
+
+    def current(self) -> DataFrame:
+        """The count per hour and status so far: finished hours from the sink, the others from what arrived."""
+        arrived, finished = self.arrived.read(self.spark), self.finished.read(self.spark)
+        open_ = arrived.where(F.col("window_start") > F.lit(self._finished_until(arrived)))
+        columns = ["window_start", "STATUS", "event_count"]
+        return finished.select(columns).union(open_.select(columns)).groupBy("window_start", "STATUS").agg(
+            F.sum("event_count").alias("event_count"))
 
 
 def run_cycle_times(events: DataFrame, table: str, checkpoint: str) -> None:
     """Run the per-task assignment and closing bounds over all available events into ``table``."""
-    run_available(cycle_bounds(events), checkpoint, sink=BatchLog(table).write)
+    log = BatchLog(table)
+    run_available(cycle_bounds(events), checkpoint, sink=log.write)
+    log.merge(events.sparkSession, ["TASK_ID"])
 
 
 def read_cycle_times(spark: SparkSession, table: str) -> DataFrame:

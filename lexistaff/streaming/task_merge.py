@@ -3,8 +3,8 @@
 Each micro-batch keeps its latest row per TASK_ID (greatest index) and
 appends it to a ``BatchLog``; the current table is the greatest-index row
 per TASK_ID over the log. Merging the same rows again changes nothing, and a
-replayed batch overwrites its own partition. ``compact`` rewrites the current
-table as a snapshot when the log grows long.
+replayed batch overwrites its own partition. After a run its batches are merged
+into one; ``compact`` stores the current table as a snapshot after many runs.
 """
 
 from __future__ import annotations
@@ -37,3 +37,4 @@ def run_merge(task_rows: DataFrame, table: TaskTable, checkpoint: str) -> None:
     """Merge all available task rows into ``table``; a rerun with the same checkpoint resumes after the
     last batch."""
     run_available(task_rows, checkpoint, output_mode="append", sink=table.merge)
+    table.log.merge(task_rows.sparkSession, ["TASK_ID"], order=F.col("index"))

@@ -54,17 +54,33 @@ def test_request_intake_resumes_in_any_arrival_order(spark, data_root):
     middle = received[len(received) // 2]
     work = tempfile.mkdtemp(prefix="intake-")
     src, ckpt = f"{work}/src", f"{work}/ckpt"
-    sink = intake.IntakeSink(f"{work}/requests", f"{work}/quarantine")
+    desk = intake.RequestDesk(f"{work}/desk", clients)
     # the later half arrives first
     requests.where(F.col("RECEIVED_AT") > F.lit(middle)).write.parquet(src)
-    intake.run_intake(stream_table(spark, src, schemas.TASK_REQUESTS), clients, sink, ckpt)
+    desk.run(stream_table(spark, src, schemas.TASK_REQUESTS), ckpt)
     requests.where(F.col("RECEIVED_AT") <= F.lit(middle)).write.mode("append").parquet(src)
-    intake.run_intake(stream_table(spark, src, schemas.TASK_REQUESTS), clients, sink, ckpt)
+    desk.run(stream_table(spark, src, schemas.TASK_REQUESTS), ckpt)
     expected = jobs.validate_requests(spark, root)
-    got = sink.current(spark).select(*intake.VERDICT_COLUMNS)
-    _same(got, expected.select(*intake.VERDICT_COLUMNS))
-    intake.run_intake(stream_table(spark, src, schemas.TASK_REQUESTS), clients, sink, ckpt)
-    _same(sink.current(spark).select(*intake.VERDICT_COLUMNS), expected.select(*intake.VERDICT_COLUMNS))
+    _same(desk.verdicts(), expected)
+    _same(desk.valid().drop("RECEIVED_AT", "errors"), expected.where("valid").drop("errors", "valid"))
+    desk.run(stream_table(spark, src, schemas.TASK_REQUESTS), ckpt)
+    _same(desk.verdicts(), expected)
+
+
+def test_a_later_duplicate_leaves_the_requests_table(spark):
+    # made-up requests: the earlier one of task 5 arrives last
+    body = '{"TASK_ID": %d, "MANUFACTURER": "Acme", "TASK_TYPE": "Edit", "SOURCE_LANG": "a", "TARGET_LANG": "b", "START": "2026-10-01T08:00:00", "END": "2026-10-02T08:00:00", "HOURS": 2}'
+    clients = spark.createDataFrame([("Acme",)], "CLIENT_NAME STRING")
+    work = tempfile.mkdtemp(prefix="desk-")
+    desk = intake.RequestDesk(f"{work}/desk", clients)
+    kept = []
+    for day, request, task in ((9, 1, 5), (8, 2, 6), (7, 3, 5), (8, 4, 5)):
+        row = spark.createDataFrame([(request, f"2026-10-0{day} 10:00:00", "api", body % task)], "REQUEST_ID BIGINT, t STRING, CHANNEL STRING, BODY STRING")
+        row.select("REQUEST_ID", F.to_timestamp_ntz("t").alias("RECEIVED_AT"), "CHANNEL", "BODY").write.mode("append").parquet(f"{work}/src")
+        desk.run(stream_table(spark, f"{work}/src", schemas.TASK_REQUESTS), f"{work}/ckpt")
+        kept.append(sorted(r.REQUEST_ID for r in desk.valid().collect()))
+    assert kept == [[1], [1, 2], [2, 3], [2, 3]]
+    assert {r.REQUEST_ID: r.errors for r in desk.set_aside().collect()} == {1: ["duplicate_task"], 4: ["duplicate_task"]}
 
 
 def _feed_in_two_runs(spark, root, run):
@@ -81,11 +97,21 @@ def _feed_in_two_runs(spark, root, run):
 
 @pytest.mark.parametrize("start, read, job", [
     (status_feed.run_latest_status, status_feed.read_latest_status, streams.stream_task_status_latest),
-    (status_feed.run_hourly_counts, status_feed.read_hourly_counts, streams.stream_status_counts_hourly)])
+    (status_feed.run_cycle_times, status_feed.read_cycle_times, streams.stream_cycle_times)])
 def test_feed_tables_resume(spark, small, start, read, job):
     table = f"{tempfile.mkdtemp(prefix='feed-table-')}/table"
     _feed_in_two_runs(spark, small, lambda events, checkpoint: start(events, table, checkpoint))
     _same(read(spark, table), job(spark, small))
+    assert len(_batches(table)) == 2  # one for each run that had new events
+
+
+def test_finished_hours_are_appended_once(spark, small):
+    counts = status_feed.HourlyCounts(spark, tempfile.mkdtemp(prefix="hours-"))
+    _feed_in_two_runs(spark, small, counts.run)
+    _same(counts.current(), streams.stream_status_counts_hourly(spark, small))
+    rows = counts.finished.read(spark).where("NOT late")
+    assert rows.count() == rows.select("window_start", "STATUS").distinct().count() > 0
+    assert counts.finished.read(spark).where("late").count() > 0
 
 
 def test_a_task_is_alerted_once(spark, small):
