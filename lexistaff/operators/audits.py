@@ -107,6 +107,18 @@ def translator_name_variants(task_log: DataFrame, schedules: DataFrame) -> DataF
     return name_variants(task_log, "TRANSLATOR", schedules, "NAME")
 
 
+def feed_coverage(task_log: DataFrame, events: DataFrame) -> DataFrame:
+    """Per task of the log: its log rows, its distinct events, and how many stages have a
+    time in the log but no event. Tables bucketed by TASK_ID need no shuffle for this."""
+    logged = task_log.where(F.col("TASK_ID").isNotNull()).groupBy("TASK_ID").agg(
+        F.count("*").alias("log_rows"), *[(F.count(s) > 0).alias(f"_log_{s}") for s in STAGES])
+    reported = events.groupBy("TASK_ID").agg(
+        F.count_distinct("EVENT_ID").alias("events"), F.collect_set("STATUS").alias("_seen"))
+    both = logged.join(reported, "TASK_ID", "left")
+    missing = [(F.col(f"_log_{s}") & ~F.coalesce(F.array_contains("_seen", s), F.lit(False))).cast("bigint") for s in STAGES]
+    return both.select("TASK_ID", "log_rows", F.coalesce("events", F.lit(0)).alias("events"), sum(missing[1:], missing[0]).alias("unreported_stages"))
+
+
 def latest_task_rows(task_log: DataFrame) -> DataFrame:
     """The current task table: per TASK_ID, the row with the greatest index."""
     others = [c for c in task_log.columns if c != "TASK_ID"]
@@ -154,6 +166,16 @@ SELECT EVENT_ID, TASK_ID, STATUS, EVENT_TIME, log_time,
 FROM j WHERE NOT found OR log_time IS NULL OR log_time <> EVENT_TIME
 """
 
+FEED_COVERAGE_SQL = f"""
+WITH logged AS (SELECT TASK_ID, count(*) AS log_rows,
+                       list_filter([{", ".join(f"CASE WHEN count(\"{s}\") > 0 THEN '{s}' END" for s in STAGES)}], lambda s: s IS NOT NULL) AS stages
+                FROM task_log WHERE TASK_ID IS NOT NULL GROUP BY TASK_ID),
+reported AS (SELECT TASK_ID, count(DISTINCT EVENT_ID) AS events, list(DISTINCT STATUS) AS seen FROM status_events GROUP BY TASK_ID)
+SELECT TASK_ID, log_rows, coalesce(events, 0) AS events,
+       len(list_filter(stages, lambda s: NOT list_contains(coalesce(seen, []), s))) AS unreported_stages
+FROM logged LEFT JOIN reported USING (TASK_ID)
+"""
+
 UNSCHEDULED_TASK_TRANSLATORS_SQL = """
 SELECT TRANSLATOR, count(*) AS task_rows FROM task_log
 WHERE TRANSLATOR IS NOT NULL AND TRANSLATOR NOT IN (SELECT NAME FROM translator_schedules WHERE NAME IS NOT NULL)

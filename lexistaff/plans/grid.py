@@ -3,10 +3,13 @@ the bug-report form checks."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexistaff.operators import audits, cleaning, forms, grid, paging, series
+from lexistaff import workspace
+from lexistaff.operators import audits, cleaning, facet_index, forms, grid, paging, series
 from lexistaff.sources.tables import Tables
 
 
@@ -23,6 +26,18 @@ def facet_counts(spark: SparkSession, root: str) -> DataFrame:
                              {"TASK_TYPE": "edit", "TARGET_LANG": "spanish"})
 
 
+def facets_from_index(spark: SparkSession, root: str) -> DataFrame:
+    """The facets of three saved views of the task grid, all answered from one summary of the log."""
+    facets = ["TASK_TYPE", "TARGET_LANG", "PM"]
+    summary = facet_index.facet_index(Tables(spark, root).task_log, [*facets, "QUALITY_EVALUATION"])
+    summary = workspace.store(summary, workspace.output_dir(spark, "facet_index"))
+    views = {"all": {}, "spanish edits": {"TASK_TYPE": "edit", "TARGET_LANG": "spanish"},
+             "good translations": {"TASK_TYPE": "trans", "QUALITY_EVALUATION": (8, 10)}}
+    counts = [facet_index.indexed_facet_counts(summary, facets, filters).select(F.lit(name).alias("view_name"), "*")
+              for name, filters in views.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def selection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Proof-reading tasks, with those of quality 9.5 or more selected."""
     return grid.selection_summary(Tables(spark, root).task_log, {"TASK_TYPE": "proof"},

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lexistaff import workspace
-from lexistaff.operators import layout
+from lexistaff.operators import audits, layout
 from lexistaff.schemas import AGENCY_SHEETS
 from lexistaff.sources import catalog, csv_export, json_records
 from lexistaff.sources.tables import Tables, read_table
@@ -42,6 +42,16 @@ def publish_tables(spark: SparkSession, root: str, database: str | None = None)
     return catalog.publish_tables(spark, _sheets(spark, root), database, location)
 
 
+def task_feed_coverage(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Store the task log and the status feed side by side, split by task, and compare them
+    task by task. Later jobs on tasks can join the stored tables in the same way."""
+    location = None if database else workspace.output_dir(spark, "task_tables")
+    database = database or f"tasks_{uuid.uuid4().hex[:12]}"
+    tables = {name: read_table(spark, root, name) for name in ("task_log", "status_events")}
+    stored = catalog.publish_bucketed(spark, tables, "TASK_ID", database, location)
+    return audits.feed_coverage(stored["task_log"], stored["status_events"])
+
+
 def export_csv_tables(spark: SparkSession, root: str) -> DataFrame:
     """Export the four sheets as CSV folders and report the rows written."""
     return csv_export.export_tables(spark, _sheets(spark, root), workspace.output_dir(spark, "csv_export"))
