@@ -15,17 +15,22 @@ from lexistaff.llm.components import keyed, saved
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those too far from every language of the corpus."""
-    judged = language.identify(docs, language.train(docs), keep=True)
-    return judged.where(~F.col("rejected")).select(*docs.columns)
+    # The other columns travel as one, so that none is taken for a column of the verdict.
+    others = [f"`{c}`" for c in docs.columns if c != "text"]
+    judged = language.identify(docs.select("text", F.struct(*others).alias("others")), language.train(docs), keep=True)
+    return judged.where(~F.col("rejected")).select("text", "others.*").select(*(f"`{c}`" for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id, null last."""
-    rows = keyed(docs, "_row", "pipeline-rows")
-    groups = shingle_join.near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    row = "_row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    rows = keyed(docs, row, "pipeline-rows")
+    groups = shingle_join.near_duplicates(rows, row).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return rows.join(kept, row, "left_semi").select(*(f"`{c}`" for c in docs.columns))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
