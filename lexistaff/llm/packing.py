@@ -33,9 +33,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", te
     holds the end id. Repeated rows each give their pieces; other columns are not read.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    kept = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches):
-        cache = worker_cache(tokenizer)
+        cache = worker_cache(tokenizer, kept.value)
         for batch in runs.small_batches(batches, "text", 4 << 20):
             ids, before = cache.ids(batch.column("text"))
             rows = len(before) - 1

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import sys
-import types
 
 import numpy as np
 
@@ -213,15 +211,14 @@ class TokenCache:
         self._used += len(ids)
 
 
-def worker_cache(path: str) -> TokenCache:
-    """The token cache of this Python worker.
+def worker_cache(path: str, kept: dict[str, TokenCache]) -> TokenCache:
+    """The token cache of this Python worker, in the value of a broadcast empty dict.
 
-    Workers outlive tasks, but the functions of a task arrive by value with new module
-    variables, so the cache is kept under a module name of its own."""
-    kept = sys.modules.setdefault("lexistaff_worker_tokens", types.ModuleType("lexistaff_worker_tokens"))
-    if path not in vars(kept):
-        setattr(kept, path, TokenCache(path))
-    return getattr(kept, path)
+    Workers outlive tasks and hold a broadcast's value while their next tasks name it, so
+    the cache serves all tasks of a job and leaves the memory with the first task of another."""
+    if path not in kept:
+        kept[path] = TokenCache(path)
+    return kept[path]
 
 
 def _log2(slots: int) -> int:

@@ -30,9 +30,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     known = docs.sparkSession.sparkContext.broadcast(_frequent(docs, tokenizer))
+    kept = docs.sparkSession.sparkContext.broadcast({})
 
     def count(batches):
-        cache = worker_cache(tokenizer)
+        cache = worker_cache(tokenizer, kept.value)
         for batch in runs.small_batches(batches, "text"):
             column = batch.column("text")
             n_bytes = pc.fill_null(pc.binary_length(column), 0).cast(pa.int64())
