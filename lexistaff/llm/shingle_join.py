@@ -28,6 +28,8 @@ from lexistaff.llm.prefix_tree import similar_pairs
 
 WORDS = 5
 SHARE = (3, 4)
+# Text whose sets a task holds at a time, about.
+BATCH_BYTES = 4 << 20
 # Elements that one hash range holds, sets and elements that one chunk holds, about.
 RANGE_ELEMENTS = 1_000_000
 CHUNK_SETS = 1_000
@@ -72,7 +74,7 @@ def _describe(words: int):
 
     def describe(batches):
         common = None
-        for batch in runs.small_batches(batches, "text"):
+        for batch in runs.small_batches(batches, "text", BATCH_BYTES):
             sets = list(runs.shingle_sets(batch.column("text"), words))
             found = [None] * len(sets)
             if common is None and len(sets):
@@ -128,7 +130,7 @@ def _table(rows: list, names: str) -> pa.Table:
 
 def _deal(words: int, ranges: int, common):
     def deal(batches):
-        for batch in runs.small_batches(batches, "text"):
+        for batch in runs.small_batches(batches, "text", BATCH_BYTES):
             sets = {_set_key(s): s for s in runs.shingle_sets(batch.column("text"), words) if len(s)}
             if not sets:
                 continue
