@@ -8,6 +8,7 @@ of bytes other than space and the control characters 9 to 13; A-Z hash as a-z.
 from __future__ import annotations
 
 import ctypes
+import gc
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,8 @@ def release_memory() -> None:
 
 def small_batches(batches, text: str, limit: int = 8 << 20):
     """Cut record batches into runs of rows holding about ``limit`` text bytes (a longer row alone)."""
+    gc.collect()  # what the worker's last task left behind
+    release_memory()
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths, dtype=np.int64)
