@@ -6,6 +6,7 @@ import shutil
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexistaff.operators.history_features import history_features
 from lexistaff.operators.reports import pair_supply_demand
@@ -49,6 +50,15 @@ def test_a_task_closed_before_its_planned_start_counts_for_later_tasks(spark):
     assert got == {1: (0, None, None), 2: (1, 8.0, 1.0), 3: (2, 7.0, 0.5)}
 
 
+def test_history_of_some_tasks_counts_all_others(spark):
+    day = lambda d: datetime(2024, 1, d)
+    rows = [(i, "A", day(2 * i), day(2 * i + 1), q, 1) for i, q in enumerate([4.0, None, 8.0, float("nan"), 6.0], 1)]
+    tasks = spark.createDataFrame(rows, "index long, TRANSLATOR string, START timestamp_ntz, CLOSE timestamp_ntz, QUALITY_EVALUATION double, ON_TIME int")
+    some = "index IN (2, 3)"
+    got = history_features(tasks, only=F.expr(some)).collect()
+    assert sorted(got) == sorted(history_features(tasks).where(some).collect()) and {r["index"]: r.prior_tasks for r in got} == {2: 1, 3: 2}
+
+
 def test_history_is_summed_over_months_without_storing_the_tasks(spark):
     tasks = spark.sql("""SELECT id AS index, 'A' AS TRANSLATOR, TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(int(id) * 20) AS `START`,
                          TIMESTAMP_NTZ'2024-01-02' + make_dt_interval(int(id) * 20) AS CLOSE, double(id) AS QUALITY_EVALUATION, 1 AS ON_TIME FROM range(9)""")
